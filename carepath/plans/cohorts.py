@@ -149,3 +149,4 @@ def censored_controls(spark: SparkSession, root: str, gap_days: int = 30) -> Dat
                       (follow_year > F.col("_max_year")) & (follow_year > min_valid))
     return controls.select("hadm_id", "subject_id", min_valid.alias("min_valid_year"),
                            censored.alias("censored"))
+
