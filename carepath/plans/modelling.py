@@ -125,8 +125,8 @@ PRED_COLUMNS = ["stay_id", "fold", "label", "prob", "logit", "ethnicity", "gende
 
 def _cv(spark: SparkSession, root: str, spec: ModelSpec, job: str) -> DataFrame:
     t = Tables(spark, root)
-    data, _ = model_table(spark, t)
-    preds, report = cross_validate(spark, data, spec, "stay_id")
+    data, names = model_table(spark, t)
+    preds, report = cross_validate(spark, data, spec, "stay_id", len(names))
     out = JobOutput(spark, job)
     written = out.write(preds.select(*PRED_COLUMNS), "predictions")
     out.write(report, "fold_metrics")
@@ -241,13 +241,18 @@ def _wide(grid: DataFrame, names: list[int], value_cols: dict[str, str]) -> Data
     per = g.groupBy("stay_id", "t").agg(*agg)
     seq = F.sequence(F.lit(0), F.lit(len(names) - 1))
     cols = ["stay_id", "t"]
-    for dst, src in value_cols.items():
+    for dst in value_cols:
         zero = F.lit(0) if dst == "signals" else F.lit(0.0)
-        cols.append(F.transform(seq, lambda i, d=dst, z=zero: F.coalesce(
-            F.try_element_at(F.col(f"_{d}"), i), z)).alias(dst))
+        cols.append(F.transform(seq, _dense_cell(F.col(f"_{dst}"), zero)).alias(dst))
     return per.select(*cols)
 
 
+def _dense_cell(m, zero):
+    def cell(i):
+        return F.coalesce(F.try_element_at(m, i), zero)
+    return cell
+
+
 def wide_dynamic_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Per stay and bucket, dense value and signal vectors over the sorted
     cohort-wide chart item list."""
@@ -357,8 +362,8 @@ def padded_code_matrices(spark: SparkSession, root: str) -> DataFrame:
                  "stay_id", "itemid", "t", "signal", F.col("amount").alias("value"))}
     parts = []
     for mod, g in grids.items():
-        ids = vocab.filter(F.col("domain") == mod).select(
-            F.col("token").cast("long").alias("itemid"), F.col("id").alias("code_id"))
+        ids = vocab.filter((F.col("domain") == mod) & (F.col("id") > 0)).select(
+            F.col("token").try_cast("long").alias("itemid"), F.col("id").alias("code_id"))
         g = g.join(F.broadcast(ids), "itemid", "inner")
         per = (g.groupBy("stay_id", "t").agg(F.array_sort(F.collect_list(
             F.struct("code_id", "signal", "value"))).alias("_e")))
