@@ -38,25 +38,23 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
 def workspace(spark: SparkSession) -> str:
     """Shared folder for written tables and checkpoints.
 
-    Uses the cluster's ``spark.checkpoint.dir``. Only a local session without
-    that setting gets a fresh private folder, which is then registered as the
-    checkpoint directory so ``DataFrame.checkpoint`` works too.
+    Uses the cluster's ``spark.checkpoint.dir`` (or a checkpoint folder set on
+    the context). Only a local session without either gets a fresh private
+    folder, which is then registered as the checkpoint folder.
     """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
+    conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir")
     if conf_dir:
         return conf_dir.rstrip("/")
     ctx_dir = spark.sparkContext.getCheckpointDir()
     if ctx_dir:
         return ctx_dir.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; a cluster run needs a shared folder "
             "for written tables and checkpoints")
     path = tempfile.mkdtemp(prefix="carepath-")
-    spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
-    return path
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_output_dir(spark: SparkSession, job: str) -> str:

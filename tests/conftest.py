@@ -9,10 +9,8 @@ from carepath.session import local_session
 @pytest.fixture(scope="session")
 def spark():
     s = local_session(cores=4, shuffle_partitions=8, app_name="carepath-tests")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        path = tempfile.mkdtemp(prefix="carepath-tests-")
-        s.conf.set("spark.checkpoint.dir", path)
-        s.sparkContext.setCheckpointDir(path)
+    if not s.sparkContext.getConf().get("spark.checkpoint.dir"):
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="carepath-tests-"))
     yield s
 
 
