@@ -5,10 +5,10 @@ A *visit* is either a hospital admission (key ``hadm_id``, bounds
 ``intime``/``outtime``). Every function here is a lazy DataFrame transform;
 nothing is collected.
 
-Readmission is a range search per patient. It is written as a semi join on
-``(subject_id, time bucket)`` whose buckets are as wide as the readmission
-gap, so each visit is compared only with the patient's visits in two buckets,
-never with all of the patient's visits.
+Readmission is a range search per patient. It is written as semi and anti
+joins on ``(subject_id, time bucket)`` whose buckets are as wide as the
+readmission gap, so each visit is compared only with the patient's visits
+starting in two buckets, never with all of the patient's visits.
 """
 
 from __future__ import annotations
@@ -124,22 +124,27 @@ def readmission_label(visits: DataFrame, key: str, start: str, end: str,
 
     Any later visit counts (overlapping visits included), a visit never
     matches itself, and a patient's last visit is 0.
+
+    Time is cut into buckets as wide as the gap. A start ``w`` can only fall
+    in the window of a visit that ends in ``w``'s bucket or the one before,
+    so each start is offered to those two buckets and matched on
+    ``(subject_id, bucket)``. The semi and anti joins read the same two
+    shuffles and emit every visit exactly once.
     """
     width = gap_days * MICROS_PER_DAY
-    later = (visits.select("subject_id", F.col(key).alias("_w_key"),
-                           epoch_micros(start).alias("_w_us"))
-             .withColumn("_bucket", floor_div("_w_us", width)))
-    probe = (visits.select("subject_id", F.col(key).alias("_v_key"),
-                           epoch_micros(end).alias("_v_us"))
-             .withColumn("_b0", floor_div("_v_us", width))
-             .withColumn("_bucket", F.explode(F.array(F.col("_b0"), F.col("_b0") + 1))))
-    cond = ((probe["subject_id"] == later["subject_id"]) & (probe["_bucket"] == later["_bucket"])
-            & (later["_w_us"] > probe["_v_us"]) & (later["_w_us"] <= probe["_v_us"] + width)
-            & (later["_w_key"] != probe["_v_key"]))
-    hits = (probe.join(later, cond, "left_semi").select(F.col("_v_key").alias(key)).distinct()
-            .withColumn("_hit", F.lit(1)))
-    return (visits.join(hits, key, "left")
-            .withColumn("label", F.coalesce(F.col("_hit"), F.lit(0))).drop("_hit"))
+    starts = (visits.select("subject_id", F.col(key).alias("_w_key"),
+                            epoch_micros(start).alias("_w_us"))
+              .withColumn("_b", floor_div("_w_us", width))
+              .withColumn("_bucket", F.explode(F.array(F.col("_b") - 1, F.col("_b"))))
+              .drop("_b"))
+    probe = visits.withColumn("_v_us", epoch_micros(end)).withColumn(
+        "_bucket", floor_div("_v_us", width))
+    cond = ((probe["subject_id"] == starts["subject_id"]) & (probe["_bucket"] == starts["_bucket"])
+            & (starts["_w_us"] > probe["_v_us"]) & (starts["_w_us"] <= probe["_v_us"] + width)
+            & (starts["_w_key"] != probe[key]))
+    hit = probe.join(starts, cond, "left_semi").withColumn("label", F.lit(1))
+    miss = probe.join(starts, cond, "left_anti").withColumn("label", F.lit(0))
+    return hit.unionByName(miss).drop("_v_us", "_bucket")
 
 
 def cohort_counts(cohort: DataFrame) -> DataFrame:

@@ -43,12 +43,20 @@ def procedure_features(procedures: DataFrame, cohort: DataFrame,
     return j.select(*cols).dropna()
 
 
-def chart_events(chartevents: DataFrame, cohort: DataFrame, cut_off: float = 0.95) -> DataFrame:
+def chart_events(chartevents: DataFrame, cohort: DataFrame, cut_off: float = 0.95,
+                 carry: tuple[str, ...] = ()) -> DataFrame:
     """De-duplicated numeric chart rows of cohort stays in each item's
-    dominant unit, with ``intime`` and the offset from it."""
+    dominant unit, with ``intime`` and the offset from it.
+
+    Rows are hash-partitioned once on ``(stay_id, itemid)``; the
+    de-duplication and any later per-(stay, item) aggregation reuse that
+    partitioning instead of shuffling again. ``carry`` names further
+    per-stay cohort columns to keep on every row.
+    """
     ev = (chartevents.filter(F.col("valuenum").isNotNull() & F.col("valueuom").isNotNull())
           .select("stay_id", "itemid", "charttime", "valuenum", "valueuom"))
-    ev = ev.join(cohort.select("stay_id", "intime"), "stay_id", "inner").distinct()
+    ev = (ev.join(cohort.select("stay_id", "intime", *carry), "stay_id", "inner")
+          .repartition("stay_id", "itemid").distinct())
     ev = ev.withColumn("event_time_from_admit", F.col("charttime") - F.col("intime"))
     return dominant_unit_filter(ev, "itemid", "valueuom", cut_off)
 

@@ -33,10 +33,17 @@ def grid_stays(tables: Tables, spec: CohortSpec, min_hours: int) -> DataFrame:
 def chart_window_events(tables: Tables, stays: DataFrame, hours: int, bucket: int,
                         anchor: str) -> DataFrame:
     """Cleaned chart rows (features of the ICU mortality cohort) of ``stays``,
-    bucketed in the window; carries ``label``."""
-    chart = ev.chart_events(tables.chartevents, cohort_frame(tables, ICU_MORTALITY))
-    chart = chart.join(stays.select("stay_id", "L", "label"), "stay_id", "inner")
-    chart = chart.withColumn("h", hours_between("intime", "charttime"))
+    bucketed in the window; carries ``label``.
+
+    Unit shares are taken over all mortality-cohort stays, so the grid's stays
+    (with ``L`` and ``label``) are attached to that stay-level table first and
+    the chart rows are joined once.
+    """
+    base = cohort_frame(tables, ICU_MORTALITY).select("stay_id", "intime").join(
+        stays.select("stay_id", "L", "label"), "stay_id", "left")
+    chart = ev.chart_events(tables.chartevents, base, carry=("L", "label"))
+    chart = chart.filter(F.col("L").isNotNull()).withColumn(
+        "h", hours_between("intime", "charttime"))
     return ts.point_buckets(chart, hours, bucket, anchor)
 
 

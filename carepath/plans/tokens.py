@@ -46,7 +46,7 @@ def quartile_tokens(spark: SparkSession, root: str) -> DataFrame:
     return quartile_token_rows(Tables(spark, root).labevents)
 
 
-def token_vocab(t: Tables) -> DataFrame:
+def token_vocab(t: Tables, quartiles: DataFrame | None = None) -> DataFrame:
     """PAD, CLS, SEP, sorted diagnosis roots, sorted value tokens, UNK.
 
     Both vocabularies are distinct code lists bounded by the coding systems,
@@ -56,7 +56,8 @@ def token_vocab(t: Tables) -> DataFrame:
     roots = (to_icd10(t.diagnoses_icd.select("icd_code", "icd_version"), t.icd_map)
              .select(F.col("root").alias("token")).filter(F.col("token").isNotNull()).distinct()
              .withColumn("_g", F.lit(1)).withColumn("token_group", F.lit("diag")))
-    values = (quartile_token_rows(t.labevents).select("token").distinct()
+    q = quartiles if quartiles is not None else quartile_token_rows(t.labevents)
+    values = (q.select("token").distinct()
               .withColumn("_g", F.lit(2)).withColumn("token_group", F.lit("value")))
     special = spark.createDataFrame(
         [("PAD", 0, "special"), ("CLS", 0, "special"), ("SEP", 0, "special"),
@@ -76,7 +77,8 @@ def token_vocabulary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _positions(tokens):
-    """Per slot: number of SEP tokens before it."""
+    """Per slot: number of SEP tokens before it (general form, quadratic in
+    the length; the sequence job builds positions from its layout instead)."""
     return F.transform(tokens, lambda x, i: F.size(F.filter(F.slice(tokens, 1, i),
                                                             lambda y: y == SEP)))
 
@@ -85,7 +87,8 @@ def token_sequence_rows(t: Tables, max_len: int = MAX_LEN) -> DataFrame:
     """Per admission of at least 72 hours: CLS, diagnosis roots, SEP, then each
     24-hour bucket's lab tokens and SEP; padded, with position, segment, mask.
     Sequences of ``max_len`` or more real tokens are dropped."""
-    vocab = broadcast_if_bounded(token_vocab(t).select("token", "id"))
+    quartiles = quartile_token_rows(t.labevents).checkpoint(eager=True)
+    vocab = broadcast_if_bounded(token_vocab(t, quartiles).select("token", "id"))
     cohort = cohort_frame(t, HOSP_MORTALITY)
     visits = cohort.withColumn("L", hours_between("admittime", "dischtime")).filter(
         F.col("L") >= WINDOW_HOURS)
@@ -98,7 +101,7 @@ def token_sequence_rows(t: Tables, max_len: int = MAX_LEN) -> DataFrame:
     labs = labs.join(visits.select("hadm_id"), "hadm_id", "left_semi").withColumn(
         "h", hours_between("admittime", "charttime")).filter(
         (F.col("h") >= 0) & (F.col("h") < WINDOW_HOURS))
-    toks = quartile_token_rows(t.labevents).select("labevent_id", "token").distinct()
+    toks = quartiles.select("labevent_id", "token").distinct()
     labs = labs.join(toks, "labevent_id", "inner").join(vocab, "token", "inner")
     per_bucket = (labs.select("hadm_id", (F.col("h") / BUCKET_HOURS).cast("int").alias("b"), "id")
                   .distinct().groupBy("hadm_id", "b")
@@ -116,9 +119,16 @@ def token_sequence_rows(t: Tables, max_len: int = MAX_LEN) -> DataFrame:
                     body)
     seq = seq.withColumn("_real", real).filter(F.size("_real") < max_len)
     n = F.size("_real")
-    padded = F.slice(F.concat(F.col("_real"), F.array_repeat(F.lit(PAD), F.lit(max_len) - n)),
-                     1, max_len)
-    seq = seq.withColumn("tokens", padded).withColumn("position", _positions(F.col("tokens")))
+    pad_n = F.lit(max_len) - n
+    padded = F.slice(F.concat(F.col("_real"), F.array_repeat(F.lit(PAD), pad_n)), 1, max_len)
+    # Position = SEP tokens before the slot: 0 up to and including the first SEP,
+    # k + 1 through bucket k's SEP, and the total SEP count on padding.
+    head = F.array_repeat(F.lit(0), F.size(F.coalesce(F.col("_roots"), empty)) + 2)
+    buckets = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(nb - 1)), lambda b: F.array_repeat(
+        b + 1, F.size(F.coalesce(F.when(F.col("_m").isNotNull(), F.try_element_at(F.col("_m"), b)),
+                                 empty)) + 1)))
+    position = F.slice(F.concat(head, buckets, F.array_repeat(F.lit(nb + 1), pad_n)), 1, max_len)
+    seq = seq.withColumn("tokens", padded).withColumn("position", position)
     mask = F.transform(F.col("tokens"), lambda x, i: F.when(i < n, 1).otherwise(0))
     return seq.select("hadm_id", "tokens", "position",
                       F.transform("position", lambda p: p % 2).alias("segment"),
