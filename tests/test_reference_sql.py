@@ -2,7 +2,7 @@
 
 import pytest
 
-from carepath.plans import cohorts, codes, features, summaries
+from carepath.plans import cohorts, codes, features, grids, summaries
 from carepath.plans.oracle import oracle_queries
 from tests.compare import assert_same, duck
 
@@ -39,6 +39,15 @@ JOBS = {
     "icu_infusion_features": features.icu_infusion_features,
 }
 
+
+GRID_JOBS = {
+    "mortality_window_grid": grids.mortality_window_grid,
+    "los_window_grid": grids.los_window_grid,
+    "readmission_window_grid": grids.readmission_window_grid,
+    "medication_exposure_grid": grids.medication_exposure_grid,
+}
+JOBS.update(GRID_JOBS)
+
 SQL = oracle_queries()
 
 
@@ -51,3 +60,4 @@ def test_every_sql_has_a_job():
 def test_job_matches_sql(spark, data_root, name, scale):
     root = f"{data_root}/{scale}"
     assert_same(JOBS[name](spark, root), duck(SQL[name], root))
+
