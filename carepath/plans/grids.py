@@ -142,3 +142,18 @@ def icu_infusion_grid(spark: SparkSession, root: str, hours: int = 72, bucket: i
     """Hourly activity, rate and amount of each infusion item per ICU stay."""
     grid = infusion_grid(Tables(spark, root), hours, bucket, gap)
     return JobOutput(spark, "infusion_grid", out_dir).write(grid, "grid")
+
+
+def feature_coverage(spark: SparkSession, root: str, hours: int = 72, bucket: int = 1,
+                     gap: int = 2) -> DataFrame:
+    """Per chart item of the mortality grid: stays observing it, their share
+    of all grid stays, and mean observed buckets per observing stay; guides
+    which items to keep as features."""
+    t = Tables(spark, root)
+    grid = chart_grid(t, ICU_MORTALITY, hours, bucket, hours + gap, "first", impute=False)
+    per_pair = grid.groupBy("itemid", "stay_id").agg(F.sum("signal").alias("_obs"))
+    total = grid_stays(t, ICU_MORTALITY, hours + gap).count()
+    per_item = per_pair.groupBy("itemid").agg(F.count(F.lit(1)).alias("stays"),
+                                              F.avg("_obs").alias("mean_buckets"))
+    return per_item.select("itemid", "stays", F.try_divide(
+        F.col("stays").cast("double"), F.lit(float(total))).alias("coverage"), "mean_buckets")

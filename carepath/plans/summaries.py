@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from carepath.functions.text import class_list
 from carepath.functions.time import micros_between, MICROS_PER_HOUR
 from carepath.operators.clean import (approx_outlier_bounds as approx_bounds, clip_outliers,
-                                      dominant_unit_filter as unit_filter, remove_outliers)
+                                      dominant_unit_filter as unit_filter, remove_outliers,
+                                      unit_shares)
 from carepath.operators.codes import to_icd10
 from carepath.operators.joins import broadcast_if_bounded
 from carepath.plans.cohorts import HOSP_READMISSION, cohort_frame
@@ -172,3 +173,17 @@ def allow_list_selection(events: DataFrame, allow: DataFrame, code: str) -> Data
     """Keep events whose code is in the allow-list (semi join; the list is a
     small user-edited table)."""
     return events.join(broadcast_if_bounded(allow.select(code).distinct()), code, "left_semi")
+
+
+def mixed_unit_items(spark: SparkSession, root: str, cut_off: float = 0.95) -> DataFrame:
+    """Lab items that keep two or more units after the dominant-unit rule
+    (no unit holds more than ``cut_off`` of the rows), with each unit's rows
+    and share: the list to review by hand or to convert."""
+    labs = Tables(spark, root).labevents.filter(F.col("valuenum").isNotNull())
+    counts = labs.groupBy("itemid", "valueuom").agg(F.count(F.lit(1)).alias("n"))
+    shares = unit_shares(counts, cut_off)
+    per_item = shares.groupBy("itemid").agg(F.count(F.lit(1)).alias("units"),
+                                            F.max("share").alias("top_share"))
+    mixed = per_item.filter((F.col("units") >= 2) & (F.col("top_share") <= cut_off))
+    return shares.join(mixed, "itemid", "inner").select("itemid", "valueuom", "n", "share",
+                                                         "top_share")

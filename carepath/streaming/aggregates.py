@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepath.functions.time import hours_between
+from carepath.operators.clean import unit_shares
 from carepath.streaming.ingest import event_stream
 
 
@@ -65,18 +66,6 @@ def lab_unit_updates(spark: SparkSession, source: str,
     return ev.groupBy("itemid", "valueuom").agg(F.count(F.lit(1)).alias("n"))
 
 
-def unit_shares(counts: DataFrame, cut_off: float = 0.95) -> DataFrame:
-    """Share of each unit within its item and whether it is the dominant one."""
-    per_item = counts.groupBy("itemid").agg(
-        F.sum("n").alias("_total"), F.count(F.lit(1)).alias("_units"),
-        F.max_by(F.struct(F.col("valueuom").alias("u")), "n").alias("_top"))
-    j = counts.join(per_item, "itemid", "inner")
-    share = F.col("n") / F.col("_total")
-    dominant = ((F.col("_units") >= 2) & (share > cut_off)
-                & F.col("valueuom").eqNullSafe(F.col("_top.u")))
-    return j.select("itemid", "valueuom", "n", share.alias("share"), dominant.alias("dominant"))
-
-
 def lab_unit_shares(spark: SparkSession, source: str, changelog_dir: str, checkpoint_dir: str,
                     cut_off: float = 0.95, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the unit-count stream over available files; return shares."""

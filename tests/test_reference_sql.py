@@ -37,6 +37,7 @@ JOBS = {
     "lab_admission_imputation": features.lab_admission_imputation,
     "stay_event_coverage": summaries.stay_event_coverage,
     "icu_infusion_features": features.icu_infusion_features,
+    "mixed_unit_items": summaries.mixed_unit_items,
 }
 
 
