@@ -2,7 +2,7 @@
 
 import pytest
 
-from carepath.plans import cohorts, codes, features, grids, summaries
+from carepath.plans import cohorts, codes, features, grids, modelling, summaries, tokens
 from carepath.plans.oracle import oracle_queries
 from tests.compare import assert_same, duck
 
@@ -38,6 +38,12 @@ JOBS = {
     "stay_event_coverage": summaries.stay_event_coverage,
     "icu_infusion_features": features.icu_infusion_features,
     "mixed_unit_items": summaries.mixed_unit_items,
+    "quartile_tokens": tokens.quartile_tokens,
+    "token_vocabulary": tokens.token_vocabulary,
+    "static_diagnosis_multihot": modelling.static_diagnosis_multihot,
+    "icu_infusion_grid": grids.icu_infusion_grid,
+    "aggregated_features": modelling.aggregated_features,
+    "cohort_summary": cohorts.cohort_summary,
 }
 
 
