@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -32,8 +33,14 @@ def _norm(v):
         return int(v)
     if isinstance(v, (np.bool_,)):
         return bool(v)
+    if isinstance(v, (pd.Timedelta, np.timedelta64)):
+        return int(pd.Timedelta(v).value // 1000)
+    if hasattr(v, "months") and hasattr(v, "days") and hasattr(v, "microseconds"):
+        return int(v.days * 86_400_000_000 + v.microseconds)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime(v.year, v.month, v.day)
     if pd.isna(v) if not isinstance(v, (list, tuple, np.ndarray)) else False:
         return None
     if isinstance(v, (list, tuple, np.ndarray)):
