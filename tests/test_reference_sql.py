@@ -2,7 +2,8 @@
 
 import pytest
 
-from carepath.plans import cohorts, codes, features, grids, modelling, summaries, tokens
+from carepath.plans import (cohorts, codes, features, grids, ingest, modelling, streams, summaries,
+                            tokens)
 from carepath.plans.oracle import oracle_queries
 from tests.compare import assert_same, duck
 
@@ -48,6 +49,14 @@ JOBS = {
     "hosp_prescription_features": features.hosp_prescription_features,
     "hosp_lab_features": features.hosp_lab_features,
     "icu_chart_features": features.icu_chart_features,
+    "drug_name_cleaning": codes.drug_name_cleaning,
+    "lenient_dose_parse": codes.lenient_dose_parse,
+    "drug_class_extraction": codes.drug_class_extraction,
+    "multi_label_pivot": summaries.multi_label_pivot,
+    "incremental_chart_ingest": streams.incremental_chart_ingest,
+    "streaming_chart_bucket_means": streams.streaming_chart_bucket_means,
+    "streaming_lab_unit_shares": streams.streaming_lab_unit_shares,
+    "raw_table_ingest": ingest.raw_table_ingest,
 }
 
 
