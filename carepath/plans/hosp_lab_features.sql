@@ -24,7 +24,7 @@ j AS (
   FROM fixed JOIN hv ON fixed.hadm_id = hv.hadm_id
 ),
 uc AS (SELECT itemid, valueuom, count(*) AS n FROM j GROUP BY itemid, valueuom),
-ud AS (SELECT itemid, count(*) AS units, sum(n) AS total, max(n) AS top_n, arg_max(valueuom, n) AS top_unit
+ud AS (SELECT itemid, count(*) AS units, sum(n) AS total, max(n) AS top_n, arg_max_null(valueuom, n) AS top_unit
        FROM uc GROUP BY itemid)
 SELECT j.subject_id, j.hadm_id, j.itemid, j.charttime, j.valuenum, j.valueuom, j.lab_time_from_admit
 FROM j JOIN ud ON j.itemid = ud.itemid

@@ -10,7 +10,7 @@ ce AS (
   WHERE c.valuenum IS NOT NULL AND c.valueuom IS NOT NULL
 ),
 uc AS (SELECT itemid, valueuom, count(*) AS n FROM ce GROUP BY itemid, valueuom),
-ud AS (SELECT itemid, count(*) AS units, sum(n) AS total, max(n) AS top_n, arg_max(valueuom, n) AS top_unit
+ud AS (SELECT itemid, count(*) AS units, sum(n) AS total, max(n) AS top_n, arg_max_null(valueuom, n) AS top_unit
        FROM uc GROUP BY itemid)
 SELECT ce.stay_id, ce.itemid, ce.charttime, ce.valuenum, ce.valueuom, ce.charttime - ce.intime AS event_time_from_admit
 FROM ce JOIN ud ON ce.itemid = ud.itemid

@@ -172,7 +172,8 @@ def stay_event_coverage(spark: SparkSession, root: str) -> DataFrame:
 def allow_list_selection(events: DataFrame, allow: DataFrame, code: str) -> DataFrame:
     """Keep events whose code is in the allow-list (semi join; the list is a
     small user-edited table)."""
-    return events.join(broadcast_if_bounded(allow.select(code).distinct()), code, "left_semi")
+    kept = events.join(broadcast_if_bounded(allow.select(code).distinct()), code, "left_semi")
+    return kept.select(*events.columns)
 
 
 def mixed_unit_items(spark: SparkSession, root: str, cut_off: float = 0.95) -> DataFrame:
