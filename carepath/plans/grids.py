@@ -108,7 +108,9 @@ def medication_exposure(tables: Tables, hours: int = 72, bucket: int = 2) -> Dat
           .withColumn("start", hours_between("admittime", "starttime"))
           .withColumn("stop", hours_between("admittime", "stoptime")))
     nb = ts.n_buckets(hours, bucket)
-    rx = ts.start_bucket(ts.interval_window(rx, hours), bucket, nb)
+    # One shuffle on (visit, drug) serves both aggregation levels below.
+    rx = ts.start_bucket(ts.interval_window(rx, hours), bucket, nb).repartition(
+        "hadm_id", "drug_name")
     per_bucket = rx.groupBy("hadm_id", "drug_name", "k").agg(
         (F.max("stop") / F.lit(float(bucket))).alias("stop_k"), F.avg("dose").alias("value"))
     return ts.carried_series(per_bucket, ["hadm_id", "drug_name"], nb, ["value"], dose="value")
@@ -128,7 +130,9 @@ def infusion_grid(tables: Tables, hours: int = 72, bucket: int = 1, gap: int = 2
            .withColumnRenamed("start_hours_from_admit", "start")
            .withColumnRenamed("stop_hours_from_admit", "stop"))
     nb = ts.n_buckets(hours, bucket)
-    inf = ts.start_bucket(ts.interval_window(inf, hours), bucket, nb)
+    # One shuffle on (stay, item) serves the order, bucket and series levels.
+    inf = ts.start_bucket(ts.interval_window(inf, hours), bucket, nb).repartition(
+        "stay_id", "itemid")
     per_order = inf.groupBy("stay_id", "itemid", "orderid", "k").agg(
         F.avg("stop").alias("stop"), F.avg("rate").alias("rate"), F.avg("amount").alias("amount"))
     per_bucket = per_order.groupBy("stay_id", "itemid", "k").agg(
