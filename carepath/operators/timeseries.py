@@ -59,12 +59,14 @@ def _lookup(m: Column, k: Column) -> Column:
     return F.when(k.isNotNull(), F.try_element_at(m, k))
 
 
-def dense_grid(observed: DataFrame, keys: list[str], nb: int, impute: bool) -> DataFrame:
+def dense_grid(observed: DataFrame, keys: list[str], nb: int, impute: bool,
+               backfill: bool = True) -> DataFrame:
     """Dense series ``t = 0 .. nb - 1`` for each observed key combination.
 
     ``observed`` has one row per (keys, t) with ``value``. ``signal`` is 1
     where observed. Unobserved buckets get 0, or with ``impute`` the last
-    earlier observation, else the first later one.
+    earlier observation, else (``backfill``) the first later one, else the
+    mean of the observed buckets.
     """
     g = observed.groupBy(*keys).agg(
         F.map_from_entries(F.collect_list(F.struct("t", "value"))).alias("_m"))
@@ -74,8 +76,9 @@ def dense_grid(observed: DataFrame, keys: list[str], nb: int, impute: bool) -> D
     def cell(t: Column) -> Column:
         seen = F.try_element_at(m, t)
         if impute:
-            filled = F.coalesce(seen, _lookup(m, _last_key_at_or_before(ks, t)),
-                                _lookup(m, _first_key_after(ks, t)))
+            later = (_lookup(m, _first_key_after(ks, t)) if backfill else
+                     F.aggregate(F.map_values(m), F.lit(0.0), lambda a, v: a + v) / F.size(ks))
+            filled = F.coalesce(seen, _lookup(m, _last_key_at_or_before(ks, t)), later)
         else:
             filled = F.coalesce(seen, F.lit(0.0))
         return F.struct(t.alias("t"), F.when(F.array_contains(ks, t), 1).otherwise(0)

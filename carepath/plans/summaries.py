@@ -188,3 +188,14 @@ def mixed_unit_items(spark: SparkSession, root: str, cut_off: float = 0.95) -> D
     mixed = per_item.filter((F.col("units") >= 2) & (F.col("top_share") <= cut_off))
     return shares.join(mixed, "itemid", "inner").select("itemid", "valueuom", "n", "share",
                                                          "top_share")
+
+
+def wide_pivot(df: DataFrame, index: list[str], code: str, codes: list, value: str | None = None,
+               prefix: str = "") -> DataFrame:
+    """One column per listed code: 1 where present (``value`` None) or the
+    mean ``value``; absent cells stay null. The code list is explicit (for
+    example from :func:`top_k_codes`), so the width is bounded and the pivot
+    needs no extra pass to discover values."""
+    agg = F.max(F.lit(1)) if value is None else F.avg(value)
+    wide = df.groupBy(*index).pivot(code, codes).agg(agg)
+    return wide.select(*index, *[F.col(f"`{c}`").alias(f"{prefix}{c}") for c in codes])
