@@ -51,23 +51,51 @@ def unit_shares(counts: DataFrame, cut_off: float = 0.95) -> DataFrame:
     return j.select("itemid", "valueuom", "n", share.alias("share"), dominant.alias("dominant"))
 
 
-def exact_percentiles(df: DataFrame, code: str, value: str, percents: dict[str, float]) -> DataFrame:
+def exact_percentiles(df: DataFrame, code: str, value: str, percents: dict[str, float],
+                      ranges: int = 256) -> DataFrame:
     """Exact, linearly interpolated percentiles of ``value`` per ``code``.
 
     Same definition as NumPy's default: position ``p / 100 * (n - 1)`` in the
     sorted values, interpolating between the two neighbouring order
-    statistics. Values are first reduced to distinct ``(code, value, count)``
-    rows, so the per-code ranking handles distinct values only.
-
-    ``percents`` maps output column name to percent, e.g. ``{"lower": 0}``.
+    statistics. ``percents`` maps output column name to percent, e.g.
+    ``{"lower": 0}``.
+
+    No code's values are ever sorted in one place:
+
+    1. values are reduced to distinct ``(code, value, count)`` rows;
+    2. a mergeable quantile sketch cuts each code's distinct values into
+       ``ranges`` ordered ranges;
+    3. per-range counts (at most ``ranges`` rows per code) give each range's
+       first and last rank;
+    4. only the ranges holding a wanted rank are sorted, each in its own task,
+       and the order statistics are read off there.
     """
     counts = (df.filter(F.col(value).isNotNull())
               .groupBy(code, value).agg(F.count(F.lit(1)).alias("_c")))
-    w = Window.partitionBy(code).orderBy(value).rowsBetween(Window.unboundedPreceding,
-                                                            Window.currentRow)
-    ranked = (counts.withColumn("_end", F.sum("_c").over(w) - 1)
-              .withColumn("_start", F.col("_end") - F.col("_c") + 1)
-              .withColumn("_n", F.sum("_c").over(Window.partitionBy(code))))
+    probs = [i / ranges for i in range(1, ranges)]
+    edges = broadcast_if_bounded(counts.groupBy(code).agg(
+        F.percentile_approx(value, probs, 10 * ranges).alias("_edges")))
+    ranged = counts.join(edges, code, "inner").withColumn(
+        "_r", F.size(F.filter("_edges", lambda e: e < F.col(value)))).drop("_edges")
+    per_range = ranged.groupBy(code, "_r").agg(F.sum("_c").alias("_rc"))
+    w = Window.partitionBy(code).orderBy("_r").rowsBetween(Window.unboundedPreceding,
+                                                           Window.currentRow)
+    per_range = (per_range.withColumn("_r_end", F.sum("_rc").over(w) - 1)
+                 .withColumn("_r_start", F.col("_r_end") - F.col("_rc") + 1)
+                 .withColumn("_n", F.sum("_rc").over(Window.partitionBy(code))))
+    targets = []
+    for p in percents.values():
+        pos = F.lit(p / 100.0) * (F.col("_n") - 1)
+        targets += [F.floor(pos), F.ceil(pos)]
+    holds = F.lit(False)
+    for rank in targets:
+        holds = holds | ((F.col("_r_start") <= rank) & (rank <= F.col("_r_end")))
+    needed = broadcast_if_bounded(per_range.filter(holds).select(code, "_r", "_r_start", "_n"))
+    cand = ranged.join(needed, [code, "_r"], "inner")
+    wr = Window.partitionBy(code, "_r").orderBy(value).rowsBetween(Window.unboundedPreceding,
+                                                                   Window.currentRow)
+    ranked = (cand.withColumn("_end", F.col("_r_start") + F.sum("_c").over(wr) - 1)
+              .withColumn("_start", F.col("_end") - F.col("_c") + 1))
     aggs = [F.first("_n").alias("_n")]
     for name, p in percents.items():
         pos = F.lit(p / 100.0) * (F.col("_n") - 1)

@@ -268,3 +268,18 @@ def test_longest_match_wins(spark):
                                   "note_id string, text string")
     got = sorted((r.text, r.icd_code) for r in mention_table(spark, notes).collect())
     assert got == [("heart failure", "I50"), ("systolic CHF", "I50.2")]
+
+
+def test_exact_percentiles_with_many_ranges_match_numpy(spark):
+    import numpy as np
+    from carepath.operators.clean import exact_percentiles
+    rng = np.random.default_rng(7)
+    vals = np.round(rng.lognormal(3, 1, 5000), 3)
+    hot = [(1, float(v)) for v in vals] + [(2, 5.0)] * 10 + [(3, float(v)) for v in vals[:3]]
+    df = spark.createDataFrame(hot, "code int, v double")
+    got = {r.code: (r.n, r.lo, r.mid, r.hi) for r in
+           exact_percentiles(df, "code", "v", {"lo": 2, "mid": 50, "hi": 98}, ranges=16).collect()}
+    for c, xs in ((1, vals), (2, np.array([5.0] * 10)), (3, vals[:3])):
+        want = np.percentile(xs, [2, 50, 98])
+        assert got[c][0] == len(xs)
+        assert np.allclose(got[c][1:], want, rtol=1e-12, atol=1e-9)
