@@ -62,7 +62,8 @@ def exact_percentiles(df: DataFrame, code: str, value: str, percents: dict[str,
 
     No code's values are ever sorted in one place:
 
-    1. values are reduced to distinct ``(code, value, count)`` rows;
+    1. values are reduced to distinct ``(code, value, count)`` rows, written
+       once to the checkpoint folder;
     2. a mergeable quantile sketch cuts each code's distinct values into
        ``ranges`` ordered ranges;
     3. per-range counts (at most ``ranges`` rows per code) give each range's
@@ -70,8 +71,10 @@ def exact_percentiles(df: DataFrame, code: str, value: str, percents: dict[str,
     4. only the ranges holding a wanted rank are sorted, each in its own task,
        and the order statistics are read off there.
     """
+    # Written once: the sketch, the range counts and the final ranking all read
+    # this reduced table instead of scanning the events again.
     counts = (df.filter(F.col(value).isNotNull())
-              .groupBy(code, value).agg(F.count(F.lit(1)).alias("_c")))
+              .groupBy(code, value).agg(F.count(F.lit(1)).alias("_c"))).checkpoint(eager=True)
     probs = [i / ranges for i in range(1, ranges)]
     edges = broadcast_if_bounded(counts.groupBy(code).agg(
         F.percentile_approx(value, probs, 10 * ranges).alias("_edges")))

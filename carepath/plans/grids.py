@@ -161,3 +161,33 @@ def feature_coverage(spark: SparkSession, root: str, hours: int = 72, bucket: in
                                               F.avg("_obs").alias("mean_buckets"))
     return per_item.select("itemid", "stays", F.try_divide(
         F.col("stays").cast("double"), F.lit(float(total))).alias("coverage"), "mean_buckets")
+
+
+def lab_grid(tables: Tables, hours: int = 72, bucket: int = 1, gap: int = 2,
+             impute: bool = False) -> DataFrame:
+    """First ``hours`` of each lab test of adult admissions long enough to
+    leave a ``gap``-hour margin, in ``bucket``-hour means; label: death in
+    hospital. Lab rows are the cohort's repaired, dominant-unit lab table."""
+    visits = grid_stays(tables, HOSP_MORTALITY, hours + gap)
+    labs = ev.lab_events(tables.labevents, cohort_frame(tables, HOSP_MORTALITY), tables.admissions)
+    labs = (labs.join(visits.select("hadm_id", "L", "label"), "hadm_id", "inner")
+            .withColumn("h", hours_between("admittime", "charttime"))
+            .repartition("hadm_id", "itemid"))
+    events = ts.point_buckets(labs, hours, bucket, "first")
+    keys = ["hadm_id", "itemid", "label"]
+    observed = ts.bucket_means(events, keys, "valuenum")
+    grid = ts.dense_grid(observed, keys, ts.n_buckets(hours, bucket), impute)
+    return grid.select("hadm_id", "itemid", "t", "signal", "value", "label")
+
+
+def hosp_lab_window_grid(spark: SparkSession, root: str, hours: int = 72, bucket: int = 1,
+                         gap: int = 2, impute: bool = False,
+                         out_dir: str | None = None) -> DataFrame:
+    """Hospital counterpart of the ICU grids: first ``hours`` of lab results
+    per admission in hourly means, with the in-hospital mortality label."""
+    t = Tables(spark, root)
+    grid = lab_grid(t, hours, bucket, gap, impute)
+    out = JobOutput(spark, "hosp_lab_grid", out_dir)
+    written = out.write(grid, "grid")
+    out.write(grid_stays(t, HOSP_MORTALITY, hours + gap).select("hadm_id", "label"), "labels")
+    return written

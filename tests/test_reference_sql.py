@@ -57,6 +57,7 @@ JOBS = {
     "streaming_chart_bucket_means": streams.streaming_chart_bucket_means,
     "streaming_lab_unit_shares": streams.streaming_lab_unit_shares,
     "raw_table_ingest": ingest.raw_table_ingest,
+    "hosp_lab_window_grid": grids.hosp_lab_window_grid,
 }
 
 
