@@ -77,12 +77,12 @@ SELECT subject_id, hadm_id, stay_id, intime, outtime, los, age, gender, ethnicit
 )
 UNION ALL
 SELECT 'phenotype_readmission' AS task, count(*) AS visits, count(DISTINCT subject_id) AS patients, count(*) FILTER (WHERE label = 1) AS positives, count(*) FILTER (WHERE label = 0) AS negatives FROM (
-WITH m1 AS (
+WITH first_map AS (
   SELECT diagnosis_code, arg_min(icd10cm, line_no) AS icd10 FROM icd_map GROUP BY diagnosis_code
 ), dx AS (
-  SELECT d.*, CASE WHEN d.icd_version = 9 THEN m1.icd10 ELSE d.icd_code END AS new_code,
-         substr(CASE WHEN d.icd_version = 9 THEN m1.icd10 ELSE d.icd_code END, 1, 3) AS root
-  FROM diagnoses_icd d LEFT JOIN m1 ON d.icd_version = 9 AND substr(d.icd_code, 1, 3) = m1.diagnosis_code
+  SELECT d.*, CASE WHEN d.icd_version = 9 THEN first_map.icd10 ELSE d.icd_code END AS new_code,
+         substr(CASE WHEN d.icd_version = 9 THEN first_map.icd10 ELSE d.icd_code END, 1, 3) AS root
+  FROM diagnoses_icd d LEFT JOIN first_map ON d.icd_version = 9 AND substr(d.icd_code, 1, 3) = first_map.diagnosis_code
 ),
 hv AS (
   SELECT a.subject_id, a.hadm_id, a.admittime, a.dischtime, a.hospital_expire_flag,

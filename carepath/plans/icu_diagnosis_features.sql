@@ -5,12 +5,12 @@ WITH iv AS (
   JOIN admissions a ON s.hadm_id = a.hadm_id
   WHERE p.anchor_age >= 18 AND s.intime IS NOT NULL AND s.outtime IS NOT NULL
 ),
-m1 AS (
+first_map AS (
   SELECT diagnosis_code, arg_min(icd10cm, line_no) AS icd10 FROM icd_map GROUP BY diagnosis_code
 ), dx AS (
-  SELECT d.*, CASE WHEN d.icd_version = 9 THEN m1.icd10 ELSE d.icd_code END AS new_code,
-         substr(CASE WHEN d.icd_version = 9 THEN m1.icd10 ELSE d.icd_code END, 1, 3) AS root
-  FROM diagnoses_icd d LEFT JOIN m1 ON d.icd_version = 9 AND substr(d.icd_code, 1, 3) = m1.diagnosis_code
+  SELECT d.*, CASE WHEN d.icd_version = 9 THEN first_map.icd10 ELSE d.icd_code END AS new_code,
+         substr(CASE WHEN d.icd_version = 9 THEN first_map.icd10 ELSE d.icd_code END, 1, 3) AS root
+  FROM diagnoses_icd d LEFT JOIN first_map ON d.icd_version = 9 AND substr(d.icd_code, 1, 3) = first_map.diagnosis_code
 )
 SELECT iv.stay_id, dx.hadm_id, dx.icd_code, dx.icd_version, dx.new_code, dx.root
 FROM dx JOIN iv ON dx.hadm_id = iv.hadm_id
