@@ -41,8 +41,10 @@ def _norm(v):
         return v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
         return dt.datetime(v.year, v.month, v.day)
-    if pd.isna(v) if not isinstance(v, (list, tuple, np.ndarray)) else False:
+    if pd.isna(v) if not isinstance(v, (list, tuple, np.ndarray, dict)) else False:
         return None
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
     return v
