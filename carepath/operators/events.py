@@ -74,6 +74,23 @@ def infusion_events(inputevents: DataFrame, cohort: DataFrame) -> DataFrame:
             .withColumn("stop_hours_from_admit", hours_between("intime", "endtime")))
 
 
+def presence_events(events: DataFrame, cohort: DataFrame, time_col: str,
+                    distinct_on: list[str] | None = None) -> DataFrame:
+    """Presence-only ICU events (procedures, outputs) of cohort stays with the
+    whole-hour offset from ICU admission.
+
+    Repeats are removed over ``distinct_on`` (default: stay, time and item;
+    pass all source columns to de-duplicate whole rows, as output tables need),
+    rows with a missing key or time are dropped, and any measured amount is
+    discarded: only the presence of the code at that hour remains.
+    """
+    keys = distinct_on or ["stay_id", time_col, "itemid"]
+    ev = events.select(*keys).distinct().dropna(subset=["stay_id", time_col, "itemid"])
+    ev = ev.join(cohort.select("stay_id", "intime"), "stay_id", "inner")
+    return ev.select("stay_id", "itemid", time_col,
+                     hours_between("intime", time_col).alias("event_hours_from_admit"))
+
+
 INFUSION_COLUMNS = ["stay_id", "itemid", "orderid", "starttime", "endtime", "rate", "amount",
                     "start_hours_from_admit", "stop_hours_from_admit"]
 

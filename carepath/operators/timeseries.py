@@ -138,3 +138,10 @@ def carried_series(per_bucket: DataFrame, keys: list[str], nb: int, channels: li
 
     cells = F.transform(F.sequence(F.lit(0), F.lit(nb - 1)), cell)
     return g.select(*keys, F.inline(cells))
+
+
+def presence_grid(events: DataFrame, keys: list[str], nb: int) -> DataFrame:
+    """Dense 0/1 series of presence-only events already assigned to buckets
+    ``t``: one row per observed (keys) pair and bucket, value 1 where seen."""
+    observed = events.select(*keys, "t").distinct().withColumn("value", F.lit(1.0))
+    return dense_grid(observed, keys, nb, impute=False)

@@ -283,3 +283,19 @@ def test_exact_percentiles_with_many_ranges_match_numpy(spark):
         want = np.percentile(xs, [2, 50, 98])
         assert got[c][0] == len(xs)
         assert np.allclose(got[c][1:], want, rtol=1e-12, atol=1e-9)
+
+
+def test_presence_events_and_grid(spark):
+    from carepath.operators.events import presence_events
+    # Made-up procedure rows: a repeat, a row before admission and a row without item.
+    rows = [(1, T(1, 2), 5, 10.0), (1, T(1, 2), 5, 99.0), (1, T(1, 0, 30), 6, 1.0), (1, T(1, 4), None, 1.0)]
+    ev = spark.createDataFrame(rows, "stay_id long, starttime timestamp_ntz, itemid long, amount double")
+    stays = spark.createDataFrame([(1, T(1, 1))], "stay_id long, intime timestamp_ntz")
+    got = sorted((r.itemid, r.event_hours_from_admit)
+                 for r in presence_events(ev, stays, "starttime").collect())
+    assert got == [(5, 1), (6, -1)]
+    b = presence_events(ev, stays, "starttime").withColumnRenamed("event_hours_from_admit", "h")
+    b = b.withColumn("L", F.lit(10))
+    g = ts.presence_grid(ts.point_buckets(b, 4, 2, "first"), ["stay_id", "itemid"], 2)
+    assert [(r.itemid, r.t, r.signal, r.value) for r in g.orderBy("itemid", "t").collect()] == \
+        [(5, 0, 1, 1.0), (5, 1, 0, 0.0)]
