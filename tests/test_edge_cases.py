@@ -299,3 +299,23 @@ def test_presence_events_and_grid(spark):
     g = ts.presence_grid(ts.point_buckets(b, 4, 2, "first"), ["stay_id", "itemid"], 2)
     assert [(r.itemid, r.t, r.signal, r.value) for r in g.orderBy("itemid", "t").collect()] == \
         [(5, 0, 1, 1.0), (5, 1, 0, 0.0)]
+
+
+def test_readmission_with_a_hot_patient_matches_brute_force(spark):
+    import random
+    rnd = random.Random(5)
+    base = dt.datetime(2150, 1, 1)
+    rows = []
+    for i in range(600):
+        subject = 1 if i < 200 else rnd.randint(2, 120)
+        start = base + dt.timedelta(hours=rnd.randint(0, 24 * 400))
+        # Some visits end before they start; some starts repeat exactly.
+        end = start + dt.timedelta(hours=rnd.randint(-30, 24 * 20))
+        rows.append((subject, i, start, end))
+    rows.append((1, 999, rows[0][2], rows[0][3]))
+    df = spark.createDataFrame(rows, "subject_id long, v long, s timestamp_ntz, e timestamp_ntz")
+    got = {r.v: r.label for r in readmission_label(df, "v", "s", "e", 30).collect()}
+    gap = dt.timedelta(days=30)
+    want = {v: int(any(w != v and sw == s2 and e < ws <= e + gap for sw, w, ws, _ in rows))
+            for s2, v, _, e in rows}
+    assert got == want
