@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepath.functions.text import clean_drug_name, epc_classes, lenient_number, ndc_product_key
+from carepath.functions.text import clean_drug_name, epc_classes, lenient_number
 from carepath.functions.time import as_midnight, days_between, hours_between
-from carepath.operators.codes import attach_generic_names, directory_names, to_icd10
+from carepath.operators.codes import attach_generic_names, to_icd10
 from carepath.sources.tables import Tables
 
 

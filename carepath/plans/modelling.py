@@ -7,7 +7,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carepath.functions.time import hours_between
 from carepath.operators import events as ev
 from carepath.operators import timeseries as ts
 from carepath.operators.models import ModelSpec, cross_validate, feature_names, importances, to_vectors

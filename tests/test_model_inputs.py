@@ -2,7 +2,6 @@
 
 import pytest
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import functions as F
 
 from carepath.plans import modelling
 from carepath.plans.modelling import mortality_grid
