@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepath.llm import archive, byte_bpe, lines, mixing
+from carepath.llm import archive, byte_bpe, lines, mixing, near_copies, neighbours, quality, toxicity
 from carepath.session import new_output_dir
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -17,6 +17,38 @@ def _documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
+def vector_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The five vectors with the largest inner product for every fiftieth
+    vector, over all others: the truth that approximate indexes are held
+    against. Components are cut to 1/256, so scores are whole and exact."""
+    vectors = spark.read.parquet(f"{root}/embeddings.parquet").where(neighbours.usable(F.col("embedding")))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
+    vectors = vectors.select(F.col("vec_id").alias("id"), whole.alias("vector"))
+    found = neighbours.nearest(vectors, vectors.where("id % 50 = 0"), k=5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document and whether it is good enough to train on."""
+    scored = quality.scores(_documents(spark, root), keep=["doc_id"])
+    return scored.withColumn("kept", F.col("quality_score") >= 0.5)
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labels;
+    the held-out fifth shows how well it does on documents it has not seen."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
+    labels = spark.read.parquet(f"{root}/labels.parquet").where(~held_out)
+    scored = toxicity.scores(_documents(spark, root), labels, keep=["doc_id"])
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Documents grouped with their near copies: 85% of the shingles of three words in common."""
+    return near_copies.near_copies(_documents(spark, root), width=3, percent=85)
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words taken from each document by a mix one and a half times as large
     as the corpus, with no source repeated more than twice."""
