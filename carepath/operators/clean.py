@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carepath.session import checkpointed
 from carepath.operators.joins import broadcast_if_bounded
 
 
@@ -73,8 +74,8 @@ def exact_percentiles(df: DataFrame, code: str, value: str, percents: dict[str,
     """
     # Written once: the sketch, the range counts and the final ranking all read
     # this reduced table instead of scanning the events again.
-    counts = (df.filter(F.col(value).isNotNull())
-              .groupBy(code, value).agg(F.count(F.lit(1)).alias("_c"))).checkpoint(eager=True)
+    counts = checkpointed(df.filter(F.col(value).isNotNull())
+                          .groupBy(code, value).agg(F.count(F.lit(1)).alias("_c")))
     probs = [i / ranges for i in range(1, ranges)]
     edges = broadcast_if_bounded(counts.groupBy(code).agg(
         F.percentile_approx(value, probs, 10 * ranges).alias("_edges")))

@@ -169,7 +169,7 @@ def label_visits(visits: DataFrame, spec: CohortSpec) -> tuple[DataFrame, DataFr
             visits = visits.filter(~F.col("hospital_expire_flag").eqNullSafe(1))
         else:
             dod = as_midnight("dod")
-            visits = visits.filter(~(dod.isNotNull() & (dod < F.col("outtime"))))
+            visits = visits.filter(~F.coalesce(dod < F.col("outtime"), F.lit(False)))
     valid, invalid = split_valid(visits, required)
     if spec.task == "mortality":
         labelled = mortality_label(valid, start, end)

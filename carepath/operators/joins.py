@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carepath.session import checkpointed
+
 # Reference tables (code maps, drug directories, per-code statistics) stay far below this.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
@@ -18,6 +20,6 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
     computing it twice (and the join's lineage stays short). Above the bound
     the frame is returned unhinted and the planner shuffles both sides.
     """
-    small = df.checkpoint(eager=True) if materialize else df
+    small = checkpointed(df) if materialize else df
     n = small.limit(max_rows + 1).count()
     return F.broadcast(small) if n <= max_rows else small

@@ -97,6 +97,16 @@ def interval_window(events: DataFrame, hours: int, start: str = "start", stop: s
     return ev.withColumn(stop, F.least(F.col(stop), F.col(stay_len), F.lit(hours)))
 
 
+def last_interval_window(events: DataFrame, hours: int, start: str = "start", stop: str = "stop",
+                         stay_len: str = "L") -> DataFrame:
+    """Intervals that reach into the last ``hours`` of the stay, with offsets
+    from the start of that window; what already runs then starts at 0."""
+    ev = events.filter((F.col(stop) > F.col(start)) & (F.col(start) < F.col(stay_len)))
+    shift = F.col(stay_len) - hours
+    ev = ev.withColumn(stop, F.least(F.col(stop), F.col(stay_len)) - shift).filter(F.col(stop) >= 0)
+    return ev.withColumn(start, F.greatest(F.col(start) - shift, F.lit(0)))
+
+
 def start_bucket(events: DataFrame, bucket: int, nb: int, start: str = "start") -> DataFrame:
     """Bucket of an interval's start; negative starts fall in no bucket."""
     ev = events.withColumn("k", floor_div(start, bucket).cast("int"))

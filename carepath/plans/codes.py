@@ -108,8 +108,18 @@ def icu_death_flags(spark: SparkSession, root: str) -> DataFrame:
     return j.select("stay_id", in_hosp.alias("in_hospital"), in_unit.alias("in_unit"))
 
 
-def add_titles(events: DataFrame, dictionary: DataFrame, keys: list[str],
-               title_col: str = "title") -> DataFrame:
-    """Left-join a code dictionary (code, version -> title) onto events; the
-    join uses both code and version so ICD-9 and ICD-10 codes never mix."""
-    return events.join(dictionary.select(*keys, title_col), keys, "left")
+def dictionary_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Titles of diagnosis and procedure codes, joined on code and version so
+    that the two systems never mix, and labels of lab tests. Rows without an
+    entry are left out."""
+    t = Tables(spark, root)
+    titles = t.dictionaries
+    parts = []
+    for source, events in (("DIAGNOSIS", t.diagnoses_icd), ("PROCEDURE", t.procedures_icd), ("LAB", t.labevents)):
+        keys = ["itemid"] if source == "LAB" else ["icd_code", "icd_version"]
+        found = events.select("subject_id", "hadm_id", *keys).join(
+            titles.filter(F.col("source") == source).select(*keys, "title"), keys)
+        version = F.lit(None).cast("int") if source == "LAB" else F.col("icd_version")
+        parts.append(found.select(F.lit(source).alias("source"), "subject_id", "hadm_id",
+                                  F.col(keys[0]).cast("string").alias("code"), version.alias("icd_version"), "title"))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from carepath.functions.time import MICROS_PER_DAY, epoch_micros
 from carepath.operators import events as ev
 from carepath.plans.cohorts import HOSP_MORTALITY, ICU_MORTALITY, cohort_frame
 from carepath.plans.output import JobOutput
@@ -75,3 +76,55 @@ def lab_admission_imputation(spark: SparkSession, root: str) -> DataFrame:
     out = ev.impute_admission_ids(labs, t.admissions.select("subject_id", "hadm_id", "admittime",
                                                             "dischtime"))
     return out.select("labevent_id", "subject_id", "hadm_id", "imputed")
+
+
+def icu_procedure_output_features(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Procedures and fluid outputs of ICU-cohort stays as events that were
+    there or not, with their hour from ICU admission."""
+    t = Tables(spark, root)
+    cohort = cohort_frame(t, ICU_MORTALITY)
+    parts = [ev.presence_events(events, cohort, time).select(
+        F.lit(modality).alias("modality"), "stay_id", "itemid", F.col(time).alias("event_time"), "event_hours_from_admit")
+        for modality, events, time in (("PROC", t.procedureevents, "starttime"), ("OUT", t.outputevents, "charttime"))]
+    return JobOutput(spark, "features", out_dir).write(parts[0].unionByName(parts[1]), "PROC_OUT")
+
+
+def fluid_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Millilitres in, out and left over for each 24 hours of every ICU stay.
+
+    An infusion flows evenly over its time, and each day takes its part; what
+    flows outside the stay is left out."""
+    t = Tables(spark, root)
+    day = F.lit(MICROS_PER_DAY)
+    stays = (t.icustays.filter(F.col("outtime") > F.col("intime"))
+             .select("stay_id", epoch_micros("intime").alias("begin"), epoch_micros("outtime").alias("end")))
+    length = F.col("end") - F.col("begin")
+
+    given = t.inputevents.filter(F.col("amountuom") == "mL").join(stays, "stay_id").select(
+        "stay_id", "amount", length.alias("length"), (epoch_micros("starttime") - F.col("begin")).alias("start"),
+        (epoch_micros("endtime") - F.col("begin")).alias("stop"))
+    flows = F.col("stop") > F.col("start")
+    at_once = given.filter(~flows & (F.col("start") >= 0) & (F.col("start") < F.col("length"))).select(
+        "stay_id", F.expr(f"start div {MICROS_PER_DAY}").cast("int").alias("day"), F.col("amount").alias("intake"))
+    inside = given.filter(flows).withColumn("from", F.greatest("start", F.lit(0))).withColumn(
+        "to", F.least("stop", "length")).filter(F.col("to") > F.col("from"))
+    spread = inside.withColumn("day", F.explode(F.expr(
+        f"sequence(cast(from div {MICROS_PER_DAY} as int), cast((to - 1) div {MICROS_PER_DAY} as int))")))
+    part = F.least("to", (F.col("day") + 1) * day) - F.greatest("from", F.col("day") * day)
+    intake = at_once.unionByName(spread.select(
+        "stay_id", "day", (F.col("amount") * part / (F.col("stop") - F.col("start"))).alias("intake")))
+
+    out = t.outputevents.distinct().filter((F.col("valueuom") == "mL") & F.col("value").isNotNull()).join(
+        stays, "stay_id").withColumn("at", epoch_micros("charttime") - F.col("begin"))
+    output = out.filter((F.col("at") >= 0) & (F.col("at") < length)).select(
+        "stay_id", F.expr(f"at div {MICROS_PER_DAY}").cast("int").alias("day"), F.col("value").alias("output"))
+
+    days = stays.select("stay_id", F.explode(F.expr(
+        f"sequence(0, cast((end - begin - 1) div {MICROS_PER_DAY} as int))")).alias("day"))
+    sums = days.unionByName(intake, allowMissingColumns=True).unionByName(output, allowMissingColumns=True).groupBy(
+        "stay_id", "day").agg(F.coalesce(F.sum("intake"), F.lit(0.0)).alias("intake_ml"),
+                              F.coalesce(F.sum("output"), F.lit(0.0)).alias("output_ml"))
+    so_far = Window.partitionBy("stay_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    balance = F.col("intake_ml") - F.col("output_ml")
+    return sums.select("stay_id", "day", "intake_ml", "output_ml", balance.alias("balance_ml"),
+                       F.sum(balance).over(so_far).alias("cumulative_ml"))

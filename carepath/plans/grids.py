@@ -123,31 +123,44 @@ def medication_exposure_grid(spark: SparkSession, root: str, hours: int = 72, bu
     return JobOutput(spark, "medication_grid", out_dir).write(grid, "grid")
 
 
-def infusion_grid(tables: Tables, hours: int = 72, bucket: int = 1, gap: int = 2) -> DataFrame:
-    stays = grid_stays(tables, ICU_MORTALITY, hours + gap)
-    inf = ev.infusion_events(tables.inputevents, cohort_frame(tables, ICU_MORTALITY))
-    inf = (inf.join(stays.select("stay_id", "L"), "stay_id", "inner")
+def infusion_grid(tables: Tables, hours: int = 72, bucket: int = 1, gap: int = 2,
+                  spec: CohortSpec = ICU_MORTALITY, anchor: str = "first") -> DataFrame:
+    stays = grid_stays(tables, spec, hours + gap)
+    inf = ev.infusion_events(tables.inputevents, cohort_frame(tables, spec))
+    inf = (inf.join(stays.select("stay_id", "L", "label"), "stay_id", "inner")
            .withColumnRenamed("start_hours_from_admit", "start")
            .withColumnRenamed("stop_hours_from_admit", "stop"))
     nb = ts.n_buckets(hours, bucket)
     # One shuffle on (stay, item) serves the order, bucket and series levels.
-    inf = ts.start_bucket(ts.interval_window(inf, hours), bucket, nb).repartition(
-        "stay_id", "itemid")
-    per_order = inf.groupBy("stay_id", "itemid", "orderid", "k").agg(
-        F.avg("stop").alias("stop"), F.avg("rate").alias("rate"), F.avg("amount").alias("amount"))
-    per_bucket = per_order.groupBy("stay_id", "itemid", "k").agg(
+    window = ts.interval_window if anchor == "first" else ts.last_interval_window
+    inf = ts.start_bucket(window(inf, hours), bucket, nb).repartition("stay_id", "itemid")
+    # A readmission model looks at what runs towards discharge, so an order lasts to its latest stop.
+    stop = F.avg("stop") if anchor == "first" else F.max("stop")
+    per_order = inf.groupBy("stay_id", "itemid", "label", "orderid", "k").agg(
+        stop.alias("stop"), F.avg("rate").alias("rate"), F.avg("amount").alias("amount"))
+    per_bucket = per_order.groupBy("stay_id", "itemid", "label", "k").agg(
         (F.avg("stop") / F.lit(float(bucket))).alias("stop_k"), F.avg("rate").alias("rate"),
         F.avg("amount").alias("amount"))
-    return ts.carried_series(per_bucket, ["stay_id", "itemid"], nb, ["rate", "amount"])
+    return ts.carried_series(per_bucket, ["stay_id", "itemid", "label"], nb, ["rate", "amount"])
 
 
 def icu_infusion_grid(spark: SparkSession, root: str, hours: int = 72, bucket: int = 1,
                       gap: int = 2, out_dir: str | None = None) -> DataFrame:
     """Hourly activity, rate and amount of each infusion item per ICU stay."""
-    grid = infusion_grid(Tables(spark, root), hours, bucket, gap)
+    grid = infusion_grid(Tables(spark, root), hours, bucket, gap).drop("label")
     return JobOutput(spark, "infusion_grid", out_dir).write(grid, "grid")
 
 
+def readmission_infusion_grid(spark: SparkSession, root: str, hours: int = 72, bucket: int = 1,
+                              gap_days: int = 30, out_dir: str | None = None) -> DataFrame:
+    """Activity, rate and amount of each infusion over the last ``hours``
+    before ICU discharge; label: return to ICU within ``gap_days``."""
+    spec = CohortSpec("icu", "readmission", gap_days=gap_days)
+    grid = infusion_grid(Tables(spark, root), hours, bucket, 0, spec, "last")
+    return JobOutput(spark, "readmission_infusions", out_dir).write(
+        grid.select("stay_id", "itemid", "t", "signal", "rate", "amount", "label"), "grid")
+
+
 def feature_coverage(spark: SparkSession, root: str, hours: int = 72, bucket: int = 1,
                      gap: int = 2) -> DataFrame:
     """Per chart item of the mortality grid: stays observing it, their share

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from carepath.operators import events as ev
 from carepath.operators import timeseries as ts
+from carepath.operators.metrics import calibration_by_group
 from carepath.operators.models import ModelSpec, cross_validate, feature_names, importances, to_vectors
 from carepath.operators.splits import batches, holdout, kfold, oversample_minority
 from carepath.plans.cohorts import ICU_MORTALITY, cohort_frame
@@ -32,9 +33,8 @@ def aggregated_long(t: Tables) -> DataFrame:
              .agg(F.avg("value").alias("value"))
              .select("stay_id", F.lit("CHART").alias("modality"), F.col("itemid").alias("code"),
                      "value", "label"))
-    labels = grid_stays(t, ICU_MORTALITY, HOURS + GAP).select("stay_id", "label")
-    meds = (infusion_grid(t, HOURS, BUCKET, GAP).groupBy("stay_id", "itemid")
-            .agg(F.avg("amount").alias("value")).join(labels, "stay_id", "inner")
+    meds = (infusion_grid(t, HOURS, BUCKET, GAP).groupBy("stay_id", "itemid", "label")
+            .agg(F.avg("amount").alias("value"))
             .select("stay_id", F.lit("MEDS").alias("modality"), F.col("itemid").alias("code"),
                     "value", "label"))
     return chart.unionByName(meds)
@@ -112,7 +112,7 @@ def model_table(spark: SparkSession, t: Tables, k: int = 5, seed: int = 42
     vectors = to_vectors(long, "stay_id", names)
     demo = cohort_frame(t, ICU_MORTALITY).select("stay_id", "label", "gender", "ethnicity",
                                                  "insurance", "age")
-    stays = mortality_grid(t).select("stay_id").distinct()
+    stays = long.filter(F.col("name").startswith("CHART_")).select("stay_id").distinct()
     data = (stays.join(demo, "stay_id", "inner").join(folds(t, k, seed), "stay_id", "left")
             .join(vectors, "stay_id", "inner"))
     return out.write(data, "model_table"), names
@@ -147,6 +147,18 @@ def cv_random_forest(spark: SparkSession, root: str) -> DataFrame:
     return _cv(spark, root, ModelSpec("rf", one_hot=True), "cv_rf")
 
 
+def model_calibration_by_fold(spark: SparkSession, root: str) -> DataFrame:
+    """Calibration error of the out-of-fold predictions of each classifier,
+    fold by fold, from one table of features."""
+    data, names = model_table(spark, Tables(spark, root))
+    specs = {"boosted_trees": ModelSpec("gbt"), "logistic_regression": ModelSpec("lr", one_hot=True),
+             "random_forest": ModelSpec("rf", one_hot=True)}
+    out = JobOutput(spark, "calibration")
+    parts = [out.write(cross_validate(spark, data, spec, "stay_id", len(names))[0], model)
+             .select(F.lit(model).alias("model"), "fold", "label", "prob") for model, spec in specs.items()]
+    return calibration_by_group(parts[0].unionByName(parts[1]).unionByName(parts[2]), ["model", "fold"])
+
+
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     """Named importances of the boosted-tree model fitted on all scored stays."""
     t = Tables(spark, root)
@@ -286,14 +298,17 @@ def nested_visit_record(spark: SparkSession, root: str) -> DataFrame:
 def concatenated_feature_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Per stay: time-major flattened chart and infusion grids, diagnosis flags
     and demographics in one vector; positions are named ``<modality>_<code>_<t>``,
-    ``COND_<root>``, ``age``, and ``<column>_<value>`` for categories."""
+    ``COND_<root>``, ``age``, and ``<column>_<value>`` for categories.
+
+    All items of bucket 0 come first, then those of bucket 1, and so on, so
+    item i of n in bucket t is at ``t * n + i``; the static features follow."""
     t = Tables(spark, root)
     chart = mortality_grid(t).select("stay_id", F.concat_ws(
         "_", F.lit("CHART"), F.col("itemid").cast("string"), F.col("t").cast("string")).alias("name"),
-        "value")
+        "value", "t", F.lit("CHART").alias("kind"), "itemid")
     meds = infusion_grid(t, HOURS, BUCKET, GAP).select("stay_id", F.concat_ws(
         "_", F.lit("MEDS"), F.col("itemid").cast("string"), F.col("t").cast("string")).alias("name"),
-        F.col("amount").alias("value"))
+        F.col("amount").alias("value"), "t", F.lit("MEDS").alias("kind"), "itemid")
     stays = grid_stays(t, ICU_MORTALITY, HOURS + GAP)
     cond = (static_roots(t).join(stays.select("stay_id"), "stay_id", "left_semi")
             .select("stay_id", F.explode("roots").alias("r")).filter(F.col("r") != PAD)
@@ -303,10 +318,13 @@ def concatenated_feature_vectors(spark: SparkSession, root: str) -> DataFrame:
         *[F.struct(F.concat(F.lit(f"{c}_"), F.coalesce(F.col(c), F.lit("null"))).alias("name"),
                    F.lit(1.0).alias("value")) for c in ("gender", "ethnicity", "insurance")]))
         .alias("d")).select("stay_id", "d.name", "d.value")
-    long = chart.unionByName(meds).unionByName(cond).unionByName(demo)
+    static = cond.unionByName(demo)
+    long = chart.unionByName(meds).unionByName(static, allowMissingColumns=True)
     out = JobOutput(spark, "concatenated_features")
     long = out.write(long, "long")
-    names = feature_names(long)
+    order = long.select("t", "kind", "itemid", "name").distinct().orderBy(
+        F.asc_nulls_last("t"), "kind", "itemid", "name")
+    names = [r["name"] for r in order.collect()]
     out.write(spark.createDataFrame([(i, n) for i, n in enumerate(names)],
                                     "position int, name string"), "feature_names")
     vec = to_vectors(long, "stay_id", names, "features")
@@ -344,8 +362,12 @@ def sequence_tensors(spark: SparkSession, root: str) -> DataFrame:
             .join(F.broadcast(ids("ETH", "ethnicity")), "ethnicity", "left")
             .join(F.broadcast(ids("INS", "insurance")), "insurance", "left"))
     out = demo.join(chart, "stay_id", "left").join(static, "stay_id", "left")
+    def zeros(width: int):
+        return F.array_repeat(F.array_repeat(F.lit(0.0), width), NB)
+
+    out = out.withColumn("chart", F.coalesce("chart", zeros(len(chart_names))))
     if meds is not None:
-        out = out.join(meds, "stay_id", "left")
+        out = out.join(meds, "stay_id", "left").withColumn("meds", F.coalesce("meds", zeros(len(med_names))))
     return out.select("stay_id", "label", "chart", *(["meds"] if meds is not None else []),
                       "static", "gender_id", "ethnicity_id", "insurance_id", "age")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from carepath.operators.clean import (approx_outlier_bounds as approx_bounds, cl
 from carepath.operators.codes import to_icd10
 from carepath.operators.joins import broadcast_if_bounded
 from carepath.plans.cohorts import HOSP_READMISSION, cohort_frame
+from carepath.plans.output import JobOutput
 from carepath.sources.tables import Tables
 
 MAX_PIVOT_VALUES = 100_000
@@ -199,3 +202,58 @@ def wide_pivot(df: DataFrame, index: list[str], code: str, codes: list, value: s
     agg = F.max(F.lit(1)) if value is None else F.avg(value)
     wide = df.groupBy(*index).pivot(code, codes).agg(agg)
     return wide.select(*index, *[F.col(f"`{c}`").alias(f"{prefix}{c}") for c in codes])
+
+
+def lab_unit_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Lab results converted to the unit that most results of their test have.
+
+    Results without a direct factor keep their row with a null value."""
+    t = Tables(spark, root)
+    labs = t.labevents.filter(F.col("valuenum").isNotNull()).select("labevent_id", "itemid", "valuenum", "valueuom")
+    counts = labs.filter(F.col("valueuom").isNotNull()).groupBy("itemid", "valueuom").agg(F.count("*").alias("n"))
+    main = counts.groupBy("itemid").agg(F.min_by("valueuom", F.struct(-F.col("n"), "valueuom")).alias("main"))
+    factors = t.lab_unit_factors.select("itemid", F.col("from_unit").alias("valueuom"), F.col("to_unit").alias("main"), "factor")
+    rows = labs.join(main, "itemid", "left").join(factors, ["itemid", "valueuom", "main"], "left")
+    same = F.coalesce(F.col("valueuom") == F.col("main"), F.lit(False))
+    value = F.when(same, F.col("valuenum")).otherwise(F.col("valuenum") * F.col("factor"))
+    return rows.select("labevent_id", "itemid", "valuenum", "valueuom", value.alias("value"),
+                       F.when(value.isNotNull(), F.col("main")).alias("unit"),
+                       (~same & value.isNotNull()).alias("converted"))
+
+
+PATIENT_TABLES = ("admissions", "icustays", "diagnoses_icd", "procedures_icd", "labevents", "prescriptions",
+                  "chartevents", "inputevents", "procedureevents", "outputevents", "notes")
+STAY_TABLES = ("chartevents", "inputevents", "procedureevents", "outputevents")
+SPANS = {"admissions": ("admittime", "dischtime"), "icustays": ("intime", "outtime"),
+         "prescriptions": ("starttime", "stoptime"), "inputevents": ("starttime", "endtime")}
+
+
+def record_consistency(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Rows checked and broken per table and rule: the patient, admission or
+    stay that a row names exists, and its end is not before its start. The
+    broken rows are written apart as JSON with their table and rule."""
+    t = Tables(spark, root)
+    known = {"patient": (["subject_id"], t.patients), "admission": (["hadm_id", "subject_id"], t.admissions),
+             "stay": (["stay_id", "hadm_id"], t.icustays)}
+    checked, broken = [], []
+    for name in PATIENT_TABLES:
+        rows = t.read(name)
+        rules = {"patient": ["subject_id"]}
+        rules |= {"admission": known["admission"][0]} if name != "admissions" else {}
+        rules |= {"stay": known["stay"][0]} if name in STAY_TABLES else {}
+        rules |= {"order": list(SPANS[name])} if name in SPANS else {}
+        filled = {rule: F.forall(F.array(*[F.col(c).isNotNull() for c in cols]), lambda x: x)
+                  for rule, cols in rules.items()}
+        checked.append(rows.agg(*[F.count_if(f).alias(rule) for rule, f in filled.items()]).select(
+            F.lit(name).alias("table_name"),
+            F.explode(F.create_map(*[x for rule in rules for x in (F.lit(rule), F.col(rule))])).alias("rule", "checked")))
+        for rule, cols in rules.items():
+            wrong = rows.filter(filled[rule])
+            wrong = (wrong.filter(F.col(cols[1]) < F.col(cols[0])) if rule == "order"
+                     else wrong.join(known[rule][1].select(*cols), cols, "left_anti"))
+            broken.append(wrong.select(F.lit(name).alias("table_name"), F.lit(rule).alias("rule"),
+                                       F.to_json(F.struct(*rows.columns)).alias("row")))
+    written = JobOutput(spark, "record_consistency", out_dir).write(reduce(DataFrame.unionByName, broken), "broken")
+    counts = written.groupBy("table_name", "rule").agg(F.count("*").alias("broken"))
+    return reduce(DataFrame.unionByName, checked).join(counts, ["table_name", "rule"], "left").select(
+        "table_name", "rule", "checked", F.coalesce("broken", F.lit(0)).alias("broken"))

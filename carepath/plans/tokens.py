@@ -12,6 +12,7 @@ from carepath.operators.codes import to_icd10
 from carepath.operators.joins import broadcast_if_bounded
 from carepath.plans.cohorts import HOSP_MORTALITY, cohort_frame
 from carepath.plans.output import JobOutput
+from carepath.session import checkpointed
 from carepath.sources.tables import Tables
 
 PAD, CLS, SEP, UNK = 0, 1, 2, "UNK"
@@ -87,7 +88,7 @@ def token_sequence_rows(t: Tables, max_len: int = MAX_LEN) -> DataFrame:
     """Per admission of at least 72 hours: CLS, diagnosis roots, SEP, then each
     24-hour bucket's lab tokens and SEP; padded, with position, segment, mask.
     Sequences of ``max_len`` or more real tokens are dropped."""
-    quartiles = quartile_token_rows(t.labevents).checkpoint(eager=True)
+    quartiles = checkpointed(quartile_token_rows(t.labevents))
     vocab = broadcast_if_bounded(token_vocab(t, quartiles).select("token", "id"))
     cohort = cohort_frame(t, HOSP_MORTALITY)
     visits = cohort.withColumn("L", hours_between("admittime", "dischtime")).filter(

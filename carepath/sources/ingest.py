@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepath.sources.tables import SCHEMAS, conform
+from carepath.sources.tables import RELEASE_TABLES, conform
 
 PATIENT_TABLES = ["patients", "admissions", "icustays", "diagnoses_icd", "procedures_icd",
                   "labevents", "prescriptions", "chartevents", "inputevents", "notes"]
@@ -74,7 +74,7 @@ def ingest_all(spark: SparkSession, source_root: str, out_root: str, fmt: str =
     rows read, written and rejected.
     """
     rows = []
-    for table in tables or list(SCHEMAS):
+    for table in tables or RELEASE_TABLES:
         raw = read_raw(spark, f"{source_root.rstrip('/')}/{table}.{fmt}", fmt)
         written, rejected = ingest_table(spark, raw, table, f"{out_root}/clean/{table}",
                                          f"{out_root}/quarantine/{table}")

@@ -53,6 +53,17 @@ SCHEMAS: dict[str, T.StructType] = {
                        ("pharm_classes", S)),
 }
 
+#: Tables of a raw release, in the order they are taken in.
+RELEASE_TABLES = tuple(SCHEMAS)
+
+SCHEMAS |= {
+    "procedureevents": _schema(("subject_id", L), ("hadm_id", L), ("stay_id", L), ("starttime", TS), ("itemid", L)),
+    "outputevents": _schema(("subject_id", L), ("hadm_id", L), ("stay_id", L), ("charttime", TS), ("itemid", L),
+                            ("value", D), ("valueuom", S)),
+    "dictionaries": _schema(("source", S), ("icd_code", S), ("icd_version", I), ("itemid", L), ("title", S)),
+    "lab_unit_factors": _schema(("itemid", L), ("from_unit", S), ("to_unit", S), ("factor", D)),
+}
+
 # Older releases name the admission's race column differently.
 LAYOUT_RENAMES: dict[str, dict[str, str]] = {"admissions": {"ethnicity": "race"}}
 

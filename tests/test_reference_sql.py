@@ -8,6 +8,9 @@ from carepath.plans.oracle import oracle_queries
 from tests.compare import assert_same, duck
 
 JOBS = {
+    "dictionary_lookup": codes.dictionary_lookup,
+    "lab_unit_conversion": summaries.lab_unit_conversion,
+    "fluid_balance": features.fluid_balance,
     "hosp_mortality_cohort": cohorts.hosp_mortality_cohort,
     "icu_mortality_cohort": cohorts.icu_mortality_cohort,
     "hosp_los_cohort": cohorts.hosp_los_cohort,
@@ -68,6 +71,9 @@ JOBS = {
 
 
 GRID_JOBS = {
+    "dictionary_lookup": codes.dictionary_lookup,
+    "lab_unit_conversion": summaries.lab_unit_conversion,
+    "fluid_balance": features.fluid_balance,
     "mortality_window_grid": grids.mortality_window_grid,
     "los_window_grid": grids.los_window_grid,
     "readmission_window_grid": grids.readmission_window_grid,
