@@ -121,7 +121,7 @@ def keep_bitmaps(docs: DataFrame, min_docs: int = 10, min_length: int = 1) -> Da
     across = {(r["line"], r["line_check"]): r["n"]
               for r in borders.groupBy("line", "line_check").agg(F.sum("docs").alias("n")).collect()}
     common = ranges.mapInPandas(_common_lines(min_docs, across), "doc long, doc_check int, position int")
-    dropped = common.groupBy("doc", "doc_check").agg(F.collect_list("position").alias("dropped"))
+    dropped = common.groupBy("doc", "doc_check").agg(F.collect_set("position").alias("dropped"))
     return dropped.select("doc", "doc_check", F.size("dropped").alias("n_dropped"), _bitmap("dropped").alias("bitmap"))
 
 

@@ -230,6 +230,7 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     found = components(links).select(F.col("node").alias("id"), "component")
     names = firsts.join(found, "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
     placed = prints.select("doc_id", "n_shingles", "digest").join(names, "digest", "left")
-    component = F.when(F.col("n_shingles") > 0, F.least("component", "doc_id")).otherwise(F.col("doc_id"))
+    linked = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
+    component = F.when(linked, F.least("component", "doc_id")).otherwise(F.col("doc_id"))
     return placed.select("doc_id", "n_shingles", component.alias("component_id"),
                          component.eqNullSafe(F.col("doc_id")).alias("kept"))
