@@ -12,7 +12,6 @@ from carepath.operators.codes import to_icd10
 from carepath.operators.joins import broadcast_if_bounded
 from carepath.plans.cohorts import HOSP_MORTALITY, cohort_frame
 from carepath.plans.output import JobOutput
-from carepath.session import checkpointed
 from carepath.sources.tables import Tables
 
 PAD, CLS, SEP, UNK = 0, 1, 2, "UNK"
@@ -20,26 +19,35 @@ MAX_LEN = 512
 BUCKET_HOURS, WINDOW_HOURS = 24, 72
 
 
-def quartile_token_rows(labevents: DataFrame) -> DataFrame:
-    """Per non-zero lab value, the token of its quartile bin within its item.
-
-    Edges are the exact 0/25/50/75/100th percentiles of the item's non-zero
-    values with duplicates merged; the bin counts inner edges strictly below
-    the value (right-closed bins). One distinct value gives ``dyn_<itemid>``.
-    """
-    v = (labevents.filter(F.col("valuenum").isNotNull() & (F.col("valuenum") != 0))
-         .select("labevent_id", "itemid", "valuenum"))
+def quartile_edges(labevents: DataFrame) -> DataFrame:
+    """Per item, the exact 0/25/50/75/100th percentiles of its non-zero
+    values, duplicates merged."""
+    v = labevents.filter(F.col("valuenum").isNotNull() & (F.col("valuenum") != 0)).select("itemid", "valuenum")
     q = exact_percentiles(v, "itemid", "valuenum",
                           {"p0": 0, "p25": 25, "p50": 50, "p75": 75, "p100": 100})
-    edges = q.select("itemid", F.array_distinct(F.array("p0", "p25", "p50", "p75", "p100"))
-                     .alias("_edges"))
-    j = v.join(broadcast_if_bounded(edges), "itemid", "inner")
+    return broadcast_if_bounded(q.select("itemid", F.array_distinct(
+        F.array("p0", "p25", "p50", "p75", "p100")).alias("_edges")))
+
+
+def with_quartile_tokens(labs: DataFrame, edges: DataFrame) -> DataFrame:
+    """Rows with a non-zero value and the ``token`` of its quartile bin.
+
+    The bin counts inner edges strictly below the value (right-closed bins).
+    One distinct value gives ``dyn_<itemid>``.
+    """
+    j = labs.filter(F.col("valuenum").isNotNull() & (F.col("valuenum") != 0)).join(edges, "itemid", "inner")
     inner = F.slice("_edges", 2, F.greatest(F.size("_edges") - 2, F.lit(0)))
     bin_ = F.size(F.filter(inner, lambda e: e < F.col("valuenum")))
     item = F.col("itemid").cast("string")
     token = F.when(F.size("_edges") == 1, F.concat(F.lit("dyn_"), item)).otherwise(
         F.concat(item, F.lit("_"), bin_.cast("string")))
-    return j.select("labevent_id", "itemid", "valuenum", token.alias("token"))
+    return j.withColumn("token", token).drop("_edges")
+
+
+def quartile_token_rows(labevents: DataFrame) -> DataFrame:
+    """Per non-zero lab value, the token of its quartile bin within its item."""
+    rows = with_quartile_tokens(labevents, quartile_edges(labevents))
+    return rows.select("labevent_id", "itemid", "valuenum", "token")
 
 
 def quartile_tokens(spark: SparkSession, root: str) -> DataFrame:
@@ -77,19 +85,12 @@ def token_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     return token_vocab(Tables(spark, root))
 
 
-def _positions(tokens):
-    """Per slot: number of SEP tokens before it (general form, quadratic in
-    the length; the sequence job builds positions from its layout instead)."""
-    return F.transform(tokens, lambda x, i: F.size(F.filter(F.slice(tokens, 1, i),
-                                                            lambda y: y == SEP)))
-
-
 def token_sequence_rows(t: Tables, max_len: int = MAX_LEN) -> DataFrame:
     """Per admission of at least 72 hours: CLS, diagnosis roots, SEP, then each
     24-hour bucket's lab tokens and SEP; padded, with position, segment, mask.
     Sequences of ``max_len`` or more real tokens are dropped."""
-    quartiles = checkpointed(quartile_token_rows(t.labevents))
-    vocab = broadcast_if_bounded(token_vocab(t, quartiles).select("token", "id"))
+    edges = quartile_edges(t.labevents)
+    vocab = broadcast_if_bounded(token_vocab(t, with_quartile_tokens(t.labevents, edges)).select("token", "id"))
     cohort = cohort_frame(t, HOSP_MORTALITY)
     visits = cohort.withColumn("L", hours_between("admittime", "dischtime")).filter(
         F.col("L") >= WINDOW_HOURS)
@@ -102,8 +103,7 @@ def token_sequence_rows(t: Tables, max_len: int = MAX_LEN) -> DataFrame:
     labs = labs.join(visits.select("hadm_id"), "hadm_id", "left_semi").withColumn(
         "h", hours_between("admittime", "charttime")).filter(
         (F.col("h") >= 0) & (F.col("h") < WINDOW_HOURS))
-    toks = quartiles.select("labevent_id", "token").distinct()
-    labs = labs.join(toks, "labevent_id", "inner").join(vocab, "token", "inner")
+    labs = with_quartile_tokens(labs, edges).join(vocab, "token", "inner")
     per_bucket = (labs.select("hadm_id", (F.col("h") / BUCKET_HOURS).cast("int").alias("b"), "id")
                   .distinct().groupBy("hadm_id", "b")
                   .agg(F.array_sort(F.collect_list("id")).alias("_ids")))

@@ -16,7 +16,7 @@ from carepath.operators.metrics import (calibration_errors, classification_repor
                                         pr_points, reliability, roc_points)
 from carepath.operators.models import fit_temperature
 from carepath.operators.notes import mention_table, sections
-from carepath.plans.tokens import _positions, grow_dictionary, patient_history_rows, quartile_token_rows
+from carepath.plans.tokens import grow_dictionary, patient_history_rows, quartile_token_rows
 
 
 def T(day, hour=0, minute=0, month=1):
@@ -176,13 +176,6 @@ def test_quartile_bins_are_right_closed(spark):
     assert got == {1: "5_0", 2: "5_0", 3: "5_1", 4: "5_2", 5: "5_3", 9: "dyn_6", 10: "dyn_6"}
 
 
-def test_positions_segments_from_separators(spark):
-    df = spark.createDataFrame([([1, 7, 2, 9, 2, 0, 0],)], "tokens array<int>")
-    r = df.select(_positions(F.col("tokens")).alias("p")).collect()[0]
-    assert r.p == [0, 0, 0, 1, 1, 2, 2]
-    assert [p % 2 for p in r.p] == [0, 0, 0, 1, 1, 0, 0]
-
-
 def test_dictionary_growth_and_histories(spark):
     saved = spark.createDataFrame([("zero_pad", 0), ("b", 1)], "code string, id int")
     codes = spark.createDataFrame([("a",), ("b",), ("c",)], "code string")

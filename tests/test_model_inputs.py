@@ -3,6 +3,8 @@
 import pytest
 from pyspark.ml.functions import vector_to_array
 
+from carepath.plans.grids import infusion_grid
+from carepath.plans.modelling import BUCKET, GAP, HOURS
 from carepath.plans import modelling
 from carepath.plans.modelling import mortality_grid
 from carepath.sources.tables import Tables
@@ -29,9 +31,12 @@ def test_concatenated_vectors_are_named_positions(spark, root):
     grid = {(r.stay_id, r.itemid, r.t): r.value for r in mortality_grid(Tables(spark, root)).collect()}
     rows = out.select("stay_id", vector_to_array("features").alias("f")).collect()
     assert rows and len({len(r.f) for r in rows}) == 1
-    # The chart part of each vector holds the grid values at their named positions.
-    names = sorted({f"CHART_{i}_{t}" for (_, i, t) in grid} | {"age"})
-    assert len(rows[0].f) >= len(names) - 1
+    drugs = {(r.stay_id, r.itemid, r.t): r.amount
+             for r in infusion_grid(Tables(spark, root), HOURS, BUCKET, GAP).collect()}
+    items = [(grid, i) for i in sorted({i for _, i, _ in grid})] + [(drugs, i) for i in sorted({i for _, i, _ in drugs})]
+    for r in rows:
+        want = [values.get((r.stay_id, i, t), 0.0) for t in range(72) for values, i in items]
+        assert r.f[:len(want)] == want
 
 
 def test_padded_code_matrices_widths(spark, root):
