@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
-from carepath.session import workspace
+from carepath.llm.storage import saved
+from carepath.session import checkpointed
 
 BLANKS = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -110,13 +111,13 @@ def keep_bitmaps(docs: DataFrame, min_docs: int = 10, min_length: int = 1) -> Da
     ``min_docs`` documents hold it; it then goes everywhere, repeats within a
     document included.
     """
-    workspace(docs.sparkSession)
     lines = docs.select(*_document(docs), F.posexplode(F.split("text", "\n", -1)).alias("position", "text"))
     lines = lines.withColumn("key", line_key(F.col("text"))).where(F.length("key") >= max(1, min_length))
     order = ["line", "line_check", "doc", "doc_check"]
-    ranges = (lines.select(F.xxhash64("key").alias("line"), F.hash("key").alias("line_check"),
-                           "doc", "doc_check", "position")
-              .repartitionByRange(*order).sortWithinPartitions(*order, "position").checkpoint())
+    # Written first: cutting the ranges reads the hashes twice, and the texts only once.
+    hashed = saved(lines.select(F.xxhash64("key").alias("line"), F.hash("key").alias("line_check"),
+                                "doc", "doc_check", "position"), "lines")
+    ranges = checkpointed(hashed.repartitionByRange(*order).sortWithinPartitions(*order, "position"))
     borders = ranges.mapInPandas(_border_counts, "line long, line_check int, docs long")
     across = {(r["line"], r["line_check"]): r["n"]
               for r in borders.groupBy("line", "line_check").agg(F.sum("docs").alias("n")).collect()}
