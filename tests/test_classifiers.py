@@ -5,7 +5,6 @@ import math
 
 import pytest
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import functions as F
 
 from carepath.operators.cohort import CohortSpec, label_visits
 from carepath.operators.models import ModelSpec, cross_validate, fit_temperature
