@@ -15,6 +15,7 @@ from carepath.operators.splits import batches, holdout, kfold, oversample_minori
 from carepath.plans.cohorts import ICU_MORTALITY, cohort_frame
 from carepath.plans.grids import chart_grid, chart_window_events, grid_stays, infusion_grid
 from carepath.plans.output import JobOutput
+from carepath.session import checkpointed
 from carepath.sources.tables import Tables
 
 HOURS, BUCKET, GAP = 72, 1, 2
@@ -191,16 +192,16 @@ def _domain_ids(tokens: DataFrame, domain: str) -> DataFrame:
     return ids.unionByName(pad)
 
 
-def code_vocabulary(spark: SparkSession, root: str) -> DataFrame:
+def vocabulary_of(t: Tables, chart_series: DataFrame, infusion_series: DataFrame) -> DataFrame:
     """Integer ids per domain (0 = padding), plus fixed gender ids.
 
     Vocabularies are distinct code lists (bounded by the coding systems), so
     each is ranked in one small sorted pass.
     """
-    t = Tables(spark, root)
+    spark = chart_series.sparkSession
     cohort = cohort_frame(t, ICU_MORTALITY)
-    chart = mortality_grid(t).select(F.col("itemid").cast("string").alias("token"))
-    meds = infusion_grid(t, HOURS, BUCKET, GAP).select(F.col("itemid").cast("string").alias("token"))
+    chart = chart_series.select(F.col("itemid").cast("string").alias("token"))
+    meds = infusion_series.select(F.col("itemid").cast("string").alias("token"))
     cond = static_roots(t).select(F.explode("roots").alias("token")).filter(F.col("token") != PAD)
     parts = [_domain_ids(chart, "CHART"), _domain_ids(meds, "MEDS"), _domain_ids(cond, "COND"),
              _domain_ids(cohort.select(F.col("ethnicity").alias("token")), "ETH"),
@@ -213,6 +214,12 @@ def code_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def code_vocabulary(spark: SparkSession, root: str) -> DataFrame:
+    """Ids of the codes and categories that the model inputs of the mortality cohort hold."""
+    t = Tables(spark, root)
+    return vocabulary_of(t, mortality_grid(t), infusion_grid(t, HOURS, BUCKET, GAP))
+
+
 def shape_metadata(spark: SparkSession, root: str) -> DataFrame:
     """Per modality: most kept rows of any stay, distinct codes, bucket count."""
     t = Tables(spark, root)
@@ -335,17 +342,17 @@ def sequence_tensors(spark: SparkSession, root: str) -> DataFrame:
     """Per stay: bucket-by-feature matrices for chart values and drug amounts,
     a static diagnosis multi-hot vector and demographic ids."""
     t = Tables(spark, root)
-    grid = mortality_grid(t)
+    grid = checkpointed(mortality_grid(t))
     chart_names = [r["itemid"] for r in grid.select("itemid").distinct().orderBy("itemid").collect()]
     chart = _wide(grid, chart_names, {"chart": "value"}).groupBy("stay_id").agg(
         F.array_sort(F.collect_list(F.struct("t", "chart"))).alias("_c")).select(
         "stay_id", F.col("_c.chart").alias("chart"))
-    inf = infusion_grid(t, HOURS, BUCKET, GAP)
+    inf = checkpointed(infusion_grid(t, HOURS, BUCKET, GAP))
     med_names = [r["itemid"] for r in inf.select("itemid").distinct().orderBy("itemid").collect()]
     meds = (_wide(inf, med_names, {"meds": "amount"}).groupBy("stay_id").agg(
         F.array_sort(F.collect_list(F.struct("t", "meds"))).alias("_m"))
         .select("stay_id", F.col("_m.meds").alias("meds"))) if med_names else None
-    vocab = code_vocabulary(spark, root)
+    vocab = checkpointed(vocabulary_of(t, grid, inf))
     roots_vocab = [r["token"] for r in vocab.filter((F.col("domain") == "COND") & (F.col("id") > 0))
                    .orderBy("id").collect()]
     stays = grid_stays(t, ICU_MORTALITY, HOURS + GAP)
@@ -375,29 +382,55 @@ def sequence_tensors(spark: SparkSession, root: str) -> DataFrame:
 def padded_code_matrices(spark: SparkSession, root: str) -> DataFrame:
     """Per stay and modality: the stay's code ids, and per bucket the code id
     times its signal and the values, zero-padded to the largest number of
-    codes of any stay in that modality."""
+    codes of any stay in that modality.
+
+    Every stay has a row for charts (CHART), infusions (MEDS) and diagnoses
+    (COND), all zeros where it has no codes. A diagnosis holds for the whole
+    stay: its signal and value are 1 in every bucket.
+    """
     t = Tables(spark, root)
-    vocab = code_vocabulary(spark, root)
-    grids = {"CHART": mortality_grid(t).select("stay_id", "itemid", "t", "signal", "value"),
-             "MEDS": infusion_grid(t, HOURS, BUCKET, GAP).select(
-                 "stay_id", "itemid", "t", "signal", F.col("amount").alias("value"))}
+    stays = grid_stays(t, ICU_MORTALITY, HOURS + GAP).select("stay_id")
+    chart = checkpointed(mortality_grid(t))
+    meds = checkpointed(infusion_grid(t, HOURS, BUCKET, GAP))
+    vocab = checkpointed(vocabulary_of(t, chart, meds).where("id > 0"))
+
+    def with_ids(rows: DataFrame, domain: str) -> DataFrame:
+        ids = vocab.filter(F.col("domain") == domain).select("token", F.col("id").alias("code_id"))
+        return rows.join(ids, "token")
+
+    def widest(rows: DataFrame, entries: str) -> int:
+        return rows.agg(F.max(F.size(entries))).first()[0] or 0
+
     parts = []
-    for mod, g in grids.items():
-        ids = vocab.filter((F.col("domain") == mod) & (F.col("id") > 0)).select(
-            F.col("token").try_cast("long").alias("itemid"), F.col("id").alias("code_id"))
-        g = g.join(F.broadcast(ids), "itemid", "inner")
-        per = (g.groupBy("stay_id", "t").agg(F.array_sort(F.collect_list(
-            F.struct("code_id", "signal", "value"))).alias("_e")))
-        width = per.agg(F.max(F.size("_e")).alias("w")).collect()[0]["w"] or 0
-        pad_n = F.lit(width) - F.size("_e")
-        rows = per.select(
+    for modality, grid, value in (("CHART", chart, "value"), ("MEDS", meds, "amount")):
+        rows = with_ids(grid.withColumn("token", F.col("itemid").cast("string")), modality)
+        per = rows.groupBy("stay_id", "t").agg(F.array_sort(F.collect_list(
+            F.struct("code_id", "signal", F.col(value).alias("value")))).alias("_e"))
+        width = widest(per, "_e")
+        pad = F.lit(width) - F.size("_e")
+        per = per.select(
             "stay_id", "t",
-            F.concat(F.col("_e.code_id"), F.array_repeat(F.lit(0), pad_n)).alias("codes"),
+            F.concat(F.col("_e.code_id"), F.array_repeat(F.lit(0), pad)).alias("codes"),
             F.concat(F.transform("_e", lambda e: e["code_id"] * e["signal"]),
-                     F.array_repeat(F.lit(0), pad_n)).alias("code_signal"),
-            F.concat(F.col("_e.value"), F.array_repeat(F.lit(0.0), pad_n)).alias("values"))
-        parts.append(rows.groupBy("stay_id").agg(F.array_sort(F.collect_list(
-            F.struct("t", "codes", "code_signal", "values"))).alias("_b")).select(
-            "stay_id", F.lit(mod).alias("modality"), F.col("_b")[0]["codes"].alias("codes"),
-            F.col("_b.code_signal").alias("code_signal"), F.col("_b.values").alias("values")))
-    return parts[0].unionByName(parts[1])
+                     F.array_repeat(F.lit(0), pad)).alias("code_signal"),
+            F.concat(F.col("_e.value"), F.array_repeat(F.lit(0.0), pad)).alias("values"))
+        series = per.groupBy("stay_id").agg(F.array_sort(F.collect_list(
+            F.struct("t", "codes", "code_signal", "values"))).alias("_b"))
+        no_codes = F.array_repeat(F.lit(0), width)
+        parts.append(stays.join(series, "stay_id", "left").select(
+            "stay_id", F.lit(modality).alias("modality"),
+            F.coalesce(F.col("_b")[0]["codes"], no_codes).alias("codes"),
+            F.coalesce("_b.code_signal", F.array_repeat(no_codes, NB)).alias("code_signal"),
+            F.coalesce("_b.values", F.array_repeat(F.array_repeat(F.lit(0.0), width), NB)).alias("values")))
+
+    roots = static_roots(t).join(stays, "stay_id", "left_semi").select("stay_id", F.explode("roots").alias("token"))
+    held = with_ids(roots, "COND").groupBy("stay_id").agg(F.array_sort(F.collect_set("code_id")).alias("_c"))
+    width = widest(held, "_c")
+    codes = F.coalesce(F.concat("_c", F.array_repeat(F.lit(0), F.lit(width) - F.size("_c"))),
+                       F.array_repeat(F.lit(0), width))
+    diagnoses = stays.join(held, "stay_id", "left").select(
+        "stay_id", F.lit("COND").alias("modality"), codes.alias("codes"))
+    present = F.transform("codes", lambda c: (c > 0).cast("double"))
+    parts.append(diagnoses.withColumns({"code_signal": F.array_repeat("codes", NB),
+                                        "values": F.array_repeat(present, NB)}))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])

@@ -2,7 +2,8 @@
 
 ``root`` is the landing folder; files named ``<table>*.parquet`` in it are the
 stream. Progress, state and outputs live under a fresh folder of the shared
-workspace; pass ``work_dir`` to resume an earlier run.
+workspace; pass ``work_dir`` to resume an earlier run. A micro-batch takes all
+files that have arrived unless ``max_files_per_trigger`` bounds it.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ def landing_glob(root: str, table: str) -> str:
 
 
 def incremental_chart_ingest(spark: SparkSession, root: str, work_dir: str | None = None,
-                             max_files_per_trigger: int | None = 1) -> DataFrame:
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Append arriving chart files to the clean chart table exactly once."""
     work = work_dir or new_output_dir(spark, "chart_ingest")
     ingest_events(spark, landing_glob(root, "chartevents"), f"{work}/chartevents",
@@ -29,7 +30,7 @@ def incremental_chart_ingest(spark: SparkSession, root: str, work_dir: str | Non
 
 
 def streaming_chart_bucket_means(spark: SparkSession, root: str, work_dir: str | None = None,
-                                 max_files_per_trigger: int | None = 1) -> DataFrame:
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly mean chart values per stay and item, maintained from the stream."""
     work = work_dir or new_output_dir(spark, "chart_hour_means")
     stays = Tables(spark, root).icustays
@@ -38,7 +39,7 @@ def streaming_chart_bucket_means(spark: SparkSession, root: str, work_dir: str |
 
 
 def streaming_lab_unit_shares(spark: SparkSession, root: str, work_dir: str | None = None,
-                              max_files_per_trigger: int | None = 1) -> DataFrame:
+                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Running unit counts and shares per lab item from the lab stream."""
     work = work_dir or new_output_dir(spark, "lab_unit_shares")
     return lab_unit_shares(spark, landing_glob(root, "labevents"), f"{work}/changelog",

@@ -47,6 +47,12 @@ def test_padded_code_matrices_widths(spark, root):
         assert len(r.code_signal) == 72 and all(len(x) == len(r.codes) for x in r.code_signal)
         assert all(c > 0 for c in r.codes if c) and r.codes == sorted(r.codes, key=lambda c: (c == 0, c))
     assert all(len(w) == 1 for w in by_mod.values())
+    stays = {r.stay_id for r in out}
+    assert sorted((r.stay_id, r.modality) for r in out) == sorted((s, m) for s in stays for m in ("CHART", "COND", "MEDS"))
+    roots = {r.stay_id: r.n_roots for r in modelling.static_diagnosis_multihot(spark, root).collect()}
+    for r in out:
+        if r.modality == "COND":
+            assert sum(c > 0 for c in r.codes) == roots[r.stay_id]
 
 
 def test_nested_record_series_have_window_length(spark, root):

@@ -5,8 +5,11 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from carepath.sources.tables import SCHEMAS
+from carepath.streaming import aggregates
 from carepath.streaming.aggregates import chart_bucket_means, lab_unit_shares
 from carepath.streaming.ingest import ingest_events
 
@@ -73,3 +76,29 @@ def test_lab_unit_shares_stream(spark):
     got = {r.valueuom: (r.n, r.dominant) for r in
            lab_unit_shares(spark, f"{land}/labevents*.parquet", f"{work}/log", f"{work}/ck").collect()}
     assert got == {"mg": (97, True), None: (3, False)}
+
+
+def test_means_are_exact_after_a_batch_dies_half_way(spark, monkeypatch):
+    land, work = tempfile.mkdtemp(), tempfile.mkdtemp()
+    stays = spark.createDataFrame([(1, T0)], "stay_id long, intime timestamp_ntz")
+    src = f"{land}/chartevents*.parquet"
+    write_file(land, "chartevents-0001", chart_rows(1, 0, [80.0]))
+    chart_bucket_means(spark, src, stays, f"{work}/log", f"{work}/ck")
+
+    def dies_after_writing(path):
+        write = changelog_writer(path)
+
+        def run(batch, batch_id):
+            write(batch, batch_id)
+            raise RuntimeError("stopped before the batch was committed")
+        return run
+
+    changelog_writer = aggregates._changelog_writer
+    write_file(land, "chartevents-0002", chart_rows(1, 0, [90.0]) + chart_rows(1, 2, [70.0]))
+    with monkeypatch.context() as patch:
+        patch.setattr(aggregates, "_changelog_writer", dies_after_writing)
+        with pytest.raises(StreamingQueryException):
+            chart_bucket_means(spark, src, stays, f"{work}/log", f"{work}/ck")
+    got = {(r.stay_id, r.hour): (r.n, r.mean_value) for r in
+           chart_bucket_means(spark, src, stays, f"{work}/log", f"{work}/ck").collect()}
+    assert got == {(1, 0): (2, 85.0), (1, 2): (1, 70.0)}
