@@ -95,13 +95,14 @@ INFUSION_COLUMNS = ["stay_id", "itemid", "orderid", "starttime", "endtime", "rat
                     "start_hours_from_admit", "stop_hours_from_admit"]
 
 
-def prescription_events(prescriptions: DataFrame, cohort: DataFrame,
-                        ndc_map: DataFrame) -> DataFrame:
+def prescription_events(prescriptions: DataFrame, cohort: DataFrame, ndc_map: DataFrame,
+                        carry: tuple[str, ...] = ()) -> DataFrame:
     """Drug orders of cohort admissions with cleaned and generic names,
-    established classes and offsets from admission."""
+    established classes and offsets from admission. ``carry`` names further
+    cohort columns to keep on every row."""
     p = prescriptions.select("subject_id", "hadm_id", "pharmacy_id", "starttime", "stoptime",
                              "drug", "ndc", "dose_val_rx")
-    p = p.join(cohort.select("hadm_id", "admittime"), "hadm_id", "inner")
+    p = p.join(cohort.select("hadm_id", "admittime", *carry), "hadm_id", "inner")
     p = with_drug_name(p)
     p = attach_generic_names(p, ndc_map, with_classes=True).withColumnRenamed(
         "generic_name", "nonproprietaryname")

@@ -47,6 +47,11 @@ def bucket_means(events: DataFrame, keys: list[str], value: str) -> DataFrame:
     return events.groupBy(*keys, "t").agg(F.avg(value).alias("value"))
 
 
+def window_means(events: DataFrame, keys: list[str], value: str, nb: int) -> DataFrame:
+    """Mean over all ``nb`` buckets of the window, empty ones counting as 0."""
+    return bucket_means(events, keys, value).groupBy(*keys).agg((F.sum("value") / nb).alias("value"))
+
+
 def _last_key_at_or_before(keys: Column, t: Column) -> Column:
     return F.array_max(F.filter(keys, lambda k: k <= t))
 

@@ -99,6 +99,19 @@ def readmission_window_grid(spark: SparkSession, root: str, hours: int = 72, buc
     return _write_grid(spark, grid, grid_stays(t, spec, hours), "readmission_grid", out_dir)
 
 
+def dose_series(orders: DataFrame, keys: list[str], hours: int, bucket: int,
+                anchor: str = "first") -> DataFrame:
+    """Activity and current dose in each bucket of the window, from drug
+    orders with ``start`` and ``stop`` (hours from admission), ``L`` and ``dose``."""
+    nb = ts.n_buckets(hours, bucket)
+    window = ts.interval_window if anchor == "first" else ts.last_interval_window
+    # One shuffle on the keys serves both aggregation levels below.
+    rx = ts.start_bucket(window(orders, hours), bucket, nb).repartition(*keys)
+    per_bucket = rx.groupBy(*keys, "k").agg(
+        (F.max("stop") / F.lit(float(bucket))).alias("stop_k"), F.avg("dose").alias("value"))
+    return ts.carried_series(per_bucket, keys, nb, ["value"], dose="value")
+
+
 def medication_exposure(tables: Tables, hours: int = 72, bucket: int = 2) -> DataFrame:
     """Per admission and drug: activity and current dose in each bucket."""
     visits = grid_stays(tables, HOSP_MORTALITY, hours)
@@ -107,13 +120,7 @@ def medication_exposure(tables: Tables, hours: int = 72, bucket: int = 2) -> Dat
     rx = (with_drug_name(rx).withColumn("dose", lenient_number("dose_val_rx"))
           .withColumn("start", hours_between("admittime", "starttime"))
           .withColumn("stop", hours_between("admittime", "stoptime")))
-    nb = ts.n_buckets(hours, bucket)
-    # One shuffle on (visit, drug) serves both aggregation levels below.
-    rx = ts.start_bucket(ts.interval_window(rx, hours), bucket, nb).repartition(
-        "hadm_id", "drug_name")
-    per_bucket = rx.groupBy("hadm_id", "drug_name", "k").agg(
-        (F.max("stop") / F.lit(float(bucket))).alias("stop_k"), F.avg("dose").alias("value"))
-    return ts.carried_series(per_bucket, ["hadm_id", "drug_name"], nb, ["value"], dose="value")
+    return dose_series(rx, ["hadm_id", "drug_name"], hours, bucket)
 
 
 def medication_exposure_grid(spark: SparkSession, root: str, hours: int = 72, bucket: int = 2,

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from carepath.operators import events as ev
 from carepath.operators import timeseries as ts
 from carepath.operators.metrics import calibration_by_group
-from carepath.operators.models import ModelSpec, cross_validate, feature_names, importances, to_vectors
+from carepath.operators.models import (ModelSpec, cross_validate, feature_names, fold_metrics, importances,
+                                        to_vectors)
 from carepath.operators.splits import batches, holdout, kfold, oversample_minority
 from carepath.plans.cohorts import ICU_MORTALITY, cohort_frame
 from carepath.plans.grids import chart_grid, chart_window_events, grid_stays, infusion_grid
@@ -30,8 +31,8 @@ def mortality_grid(t: Tables) -> DataFrame:
 
 def aggregated_long(t: Tables) -> DataFrame:
     """Per stay, modality and code: mean of the grid over all buckets."""
-    chart = (mortality_grid(t).groupBy("stay_id", "itemid", "label")
-             .agg(F.avg("value").alias("value"))
+    events = chart_window_events(t, grid_stays(t, ICU_MORTALITY, HOURS + GAP), HOURS, BUCKET, "first")
+    chart = (ts.window_means(events, ["stay_id", "itemid", "label"], "valuenum", NB)
              .select("stay_id", F.lit("CHART").alias("modality"), F.col("itemid").alias("code"),
                      "value", "label"))
     meds = (infusion_grid(t, HOURS, BUCKET, GAP).groupBy("stay_id", "itemid", "label")
@@ -126,10 +127,10 @@ PRED_COLUMNS = ["stay_id", "fold", "label", "prob", "logit", "ethnicity", "gende
 def _cv(spark: SparkSession, root: str, spec: ModelSpec, job: str) -> DataFrame:
     t = Tables(spark, root)
     data, names = model_table(spark, t)
-    preds, report = cross_validate(spark, data, spec, "stay_id", len(names))
     out = JobOutput(spark, job)
+    preds = cross_validate(spark, data, spec, "stay_id", len(names))
     written = out.write(preds.select(*PRED_COLUMNS), "predictions")
-    out.write(report, "fold_metrics")
+    out.write(fold_metrics(written), "fold_metrics")
     return written
 
 
@@ -155,7 +156,7 @@ def model_calibration_by_fold(spark: SparkSession, root: str) -> DataFrame:
     specs = {"boosted_trees": ModelSpec("gbt"), "logistic_regression": ModelSpec("lr", one_hot=True),
              "random_forest": ModelSpec("rf", one_hot=True)}
     out = JobOutput(spark, "calibration")
-    parts = [out.write(cross_validate(spark, data, spec, "stay_id", len(names))[0], model)
+    parts = [out.write(cross_validate(spark, data, spec, "stay_id", len(names)), model)
              .select(F.lit(model).alias("model"), "fold", "label", "prob") for model, spec in specs.items()]
     return calibration_by_group(parts[0].unionByName(parts[1]).unionByName(parts[2]), ["model", "fold"])
 
@@ -167,17 +168,21 @@ def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     return importances(spark, data, ModelSpec("gbt"), names, "stay_id")
 
 
-def static_roots(t: Tables) -> DataFrame:
-    cohort = cohort_frame(t, ICU_MORTALITY)
-    d = ev.diagnosis_features(t.diagnoses_icd, cohort, t.icd_map, key="stay_id")
-    roots = (d.filter(F.col("root").isNotNull()).groupBy("stay_id")
+def visit_roots(t: Tables, visits: DataFrame, key: str) -> DataFrame:
+    """Sorted distinct diagnosis roots of each visit, or [<PAD>], and their number."""
+    d = ev.diagnosis_features(t.diagnoses_icd, visits, t.icd_map, key)
+    roots = (d.filter(F.col("root").isNotNull()).groupBy(key)
              .agg(F.array_sort(F.collect_set("root")).alias("_r")))
-    out = cohort.select("stay_id").join(roots, "stay_id", "left")
+    out = visits.select(key).join(roots, key, "left")
     has = F.col("_r").isNotNull()
-    return out.select("stay_id", F.when(has, F.col("_r")).otherwise(F.array(F.lit(PAD)))
+    return out.select(key, F.when(has, F.col("_r")).otherwise(F.array(F.lit(PAD)))
                       .alias("roots"), F.when(has, F.size("_r")).otherwise(0).alias("n_roots"))
 
 
+def static_roots(t: Tables) -> DataFrame:
+    return visit_roots(t, cohort_frame(t, ICU_MORTALITY), "stay_id")
+
+
 def static_diagnosis_multihot(spark: SparkSession, root: str) -> DataFrame:
     """Per ICU-cohort stay: sorted distinct diagnosis roots, or [<PAD>]."""
     return static_roots(Tables(spark, root))

@@ -24,7 +24,7 @@ def stays(spark):
 @pytest.mark.parametrize("spec", [ModelSpec("gbt", rounds=2), ModelSpec("lr", one_hot=True),
                                   ModelSpec("rf", one_hot=True)], ids=lambda s: s.kind)
 def test_each_stay_is_scored_once_with_its_logit(spark, stays, spec):
-    rows = cross_validate(spark, stays, spec, "stay_id", 2, k=3)[0].collect()
+    rows = cross_validate(spark, stays, spec, "stay_id", 2, k=3).collect()
     assert sorted(r.stay_id for r in rows) == list(range(120))
     for r in rows:
         assert (r.prob >= 0.5) == (r.label == 1)
