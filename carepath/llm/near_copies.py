@@ -206,15 +206,17 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     prints = saved(docs.mapInArrow(_prints(width), PRINT), "near_copies")
     firsts = saved(prints.where("n_shingles > 0 and doc_id is not null").groupBy("digest")
                    .agg(F.min("doc_id").alias("id")), "near_copies")
-    distinct = prints.join(firsts.withColumnRenamed("id", "doc_id"), ["digest", "doc_id"])
+    distinct = prints.join(firsts.withColumnRenamed("id", "doc_id"), ["digest", "doc_id"]).dropDuplicates(["digest"])
+    distinct = saved(distinct.withColumn("key", F.xxhash64("digest")), "near_copies")
 
-    banded = distinct.select(F.col("doc_id").alias("id"), F.explode("bands").alias("group"))
-    buckets = banded.groupBy("group").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("who")).where("n > 1")
+    # Buckets hold texts, not ids: an id may come with several texts, and equal members would cancel out in "who".
+    banded = distinct.select("key", F.explode("bands").alias("group"))
+    buckets = banded.groupBy("group").agg(F.count("*").alias("n"), F.bit_xor("key").alias("who")).where("n > 1")
     # Close copies meet in many buckets with the same members; one of them is enough.
     buckets = buckets.groupBy("n", "who").agg(F.min("group").alias("group")).select(
         "group", "n", F.ceil(F.col("n") / AT_ONCE).cast("int").alias("blocks"))
-    signatures = distinct.select(F.col("doc_id").alias("id"), F.col("signature").alias("payload"))
-    candidates = links_within(saved(banded.join(buckets, "group"), "near_copies").join(signatures, "id").select(
+    signatures = distinct.select("key", F.col("doc_id").alias("id"), F.col("signature").alias("payload"))
+    candidates = links_within(saved(banded.join(buckets, "group"), "near_copies").join(signatures, "key").select(
         "group", "n", "blocks", "id", "payload"), _similar_signatures(percent / 100))
 
     clusters = saved(components(candidates).select(F.col("node").alias("id"), F.col("component").alias("group")),
@@ -225,7 +227,7 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
         .cast("int").alias("blocks"))
     texts = docs.select(F.col("doc_id").alias("id"), F.col("text").alias("payload"))
     links = links_within(clusters.join(sizes, "group").join(texts, "id").select(
-        "group", "n", "blocks", "id", "payload"), _similar_texts(width, percent))
+        "group", "n", "blocks", "id", "payload").distinct(), _similar_texts(width, percent))
 
     found = components(links).select(F.col("node").alias("id"), "component")
     names = firsts.join(found, "id", "left").select("digest", F.coalesce("component", "id").alias("component"))

@@ -67,6 +67,18 @@ def test_near_copies_are_those_of_all_pairs(spark, monkeypatch, width, percent,
     assert len(got) == len(docs)
 
 
+@pytest.mark.parametrize("other", ["", " more"])
+def test_rows_delivered_twice_keep_their_near_copies(spark, other):
+    rng = random.Random(4)
+    docs = []
+    for i in range(0, 24, 2):
+        text = " ".join(rng.choices(WORDS, k=80))
+        docs += [(i, text), (i + 1, f"{text} end")]
+    table = spark.createDataFrame(docs + [(i, text + other) for i, text in docs], "doc_id long, text string")
+    got = near_copies.near_copies(table).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == sorted((i, i - i % 2) for i, _ in docs * 2)
+
+
 def test_near_copies_of_no_rows_and_of_a_null_id(spark):
     schema = "doc_id long, text string"
     assert near_copies.near_copies(spark.createDataFrame([], schema)).count() == 0
