@@ -25,11 +25,14 @@ from carepath.llm.storage import saved
 #: Letters that digits and signs stand for.
 DISGUISES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
              "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c"}
-_SIGN = "0-9@$!|+("
-#: A sign before a letter, a digit that ends a word, or a letter three times in a row.
-_DISGUISED = re.compile(rf"[{_SIGN}](?=[a-z])|(?<=[a-z]{{3}})[0-9](?![^\s.,;:?])|([a-z])\1\1")
+_SIGN = "".join(map(re.escape, DISGUISES))
+#: A sign, or a letter three times in a row.
+_DISGUISED = re.compile(rf"[{_SIGN}]|([a-z])\1\1")
 _STRETCH = re.compile(rf"[a-z{_SIGN}]*")
-_SPACED = re.compile(r"(?<![^\s(\"'])[a-z](?:([ ._*-]{1,2})[a-z0-9@$!](?:\1[a-z0-9@$!])+)(?![^\s.,;:?!)\"'])")
+_GAP = r"[\s._*-]++"
+_SPACED = re.compile(rf"(?<![^\s(\"'])[a-z{_SIGN}](?:{_GAP}[a-z{_SIGN}](?![^\s._*,;:?!)\"'-])){{2,}}")
+_LETTER = re.compile("[a-z]")
+_MARKS = "@$!|+("  # signs that may also stand beside a word
 
 STEMS = (4, 5, 6, 7)
 FIT_DOCUMENTS = 20_000
@@ -52,14 +55,16 @@ class LanguageModel:
         backed = pairs / pairs.sum(axis=1, keepdims=True)
         self.log = np.log((counts + 5 * backed) / (counts.sum(axis=2, keepdims=True) + 5)).tolist()
 
-    def restore(self, observed: str) -> str:
-        """The likeliest plain word behind a disguised one.
+    def restore(self, observed: str) -> set[str]:
+        """The likeliest plain words behind a disguised one: with what is
+        observed several times in a row standing for one letter, once or twice,
+        and with each sign and each of two equal letters standing for its own."""
+        return {self._likeliest(re.finditer(runs, observed)) for runs in (r"(.)\1*", r"([a-z])\1{2,}|.")}
 
-        A letter observed several times in a row stands for itself once or twice.
-        """
+    def _likeliest(self, runs: Iterator[re.Match]) -> str:
         best = {(0, 0): (0.0, "")}
-        for match in re.finditer(r"(.)\1*", observed):
-            options = DISGUISES.get(match[1], match[1])
+        for match in runs:
+            options = DISGUISES.get(match[0][0], match[0][0])
             times = (1,) if len(match[0]) == 1 else (1, 2)
             step: dict = {}
             for (a, b), (score, word) in best.items():
@@ -147,6 +152,18 @@ def explaining(held: pd.DataFrame) -> dict[str, float]:
             if not any(chosen.get(stem[:n], 0) >= rate for n in range(min(STEMS), len(stem)))}
 
 
+def _joined(spaced: str) -> Iterator[str]:
+    """Words that spaced letters may spell. Wider gaps may part words or not,
+    so for each width, letters that are no further apart make a word."""
+    gaps = [len(gap) for gap in re.findall(_GAP, spaced)]
+    letters = re.sub(_GAP, "", spaced)
+    for width in set(gaps):
+        cuts = [0, *(i for i, gap in enumerate(gaps, 1) if gap > width), len(letters)]
+        for start, end in zip(cuts, cuts[1:]):
+            # A stray letter may stand before.
+            yield from (letters[i:end] for i in range(start, start + max(1, min(3, end - start - 3))))
+
+
 class Scorer:
     def __init__(self, model: LanguageModel, rates: dict[str, float]):
         self.rates = rates
@@ -154,19 +171,20 @@ class Scorer:
 
     def restored(self, text: str) -> list[str]:
         """Plain forms of the disguised words of a lower-cased text."""
-        found, end = [], 0
+        found, end = set(), 0
         for m in _DISGUISED.finditer(text):
             if m.start() < end:
                 continue
             start = m.start()
-            while start > end and (text[start - 1] in DISGUISES or "a" <= text[start - 1] <= "z"):
+            while start > end and "a" <= text[start - 1] <= "z":
                 start -= 1
             end = _STRETCH.match(text, start).end()
-            found.append(text[start:end])
+            found.add(text[start:end])
         for m in _SPACED.finditer(text):
-            letters = m[0].replace(" ", "").translate({ord(c): None for c in "._*-"})
-            found += [letters[i:] for i in range(max(1, min(3, len(letters) - 3)))]  # a stray letter may stand before
-        return [self.restore(x) for x in found]
+            found.update(_joined(m[0]))
+        found |= {x.lstrip(_MARKS) for x in found}
+        found |= {x.rstrip(_MARKS) for x in found}
+        return [word for x in found if _LETTER.search(x) for word in self.restore(x)]
 
     def _says(self, text: str, stem: str) -> bool:
         """Whether a word of the text starts with the stem, or is it if the stem ends in a blank."""

@@ -144,3 +144,17 @@ def test_disguised_words_are_restored(spark):
     got = {r.doc_id: r.toxicity for r in toxicity.scores(table, labels, keep=["doc_id"]).collect()}
     assert all(got[i] > 0.5 for i in (81, 82, 83)) and got[80] == got[84] < 0.5 and got[2] < 0.5
     assert toxicity.scores(table.limit(0), labels.limit(0), keep=["doc_id"]).count() == 0
+
+
+def test_words_disguised_anywhere_are_restored(spark):
+    # Made-up insults in disguise.
+    plain = ["an idiot", "a dumbass", "scum", "kind", "a friend", "a good one"]
+    docs = [(i, f"you are {plain[i % 6]} and that is all") for i in range(120)]
+    hidden = ["idi07", "idi0+", "id107", "1d10t!", "(id10t)", "dumba$$", "dumba55", "s   c   u   m", "5 c u m", "s  c u m",
+              "y o u   s c u m   b y e", "$ c u m !"]
+    clean = ["room 101", "k1nd", "a b c d", "1 2 3 4", "(good) + kind!", "f r i e n d"]
+    table = spark.createDataFrame(docs + [(200 + i, f"he is {w}") for i, w in enumerate(hidden + clean)],
+                                  "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 6 < 3)) for i in range(120)], "doc_id long, toxic int")
+    got = {r.doc_id: r.toxicity for r in toxicity.scores(table, labels, keep=["doc_id"]).collect()}
+    assert [w for i, w in enumerate(hidden + clean) if got[200 + i] > 0.5] == hidden
