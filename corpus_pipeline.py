@@ -31,9 +31,20 @@ def without_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The first document of each group of near copies."""
-    copies = near_copies.near_copies(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """The first document of each group of near copies.
+
+    Each row counts by itself, so rows delivered twice and rows without a
+    doc_id are copies like any other. Of texts without words, one stays for
+    each doc_id.
+    """
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "corpus_pipeline")
+    groups = near_copies.near_copies(rows.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
+    has_words = F.col("n_shingles") > 0
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
+    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy(
+        F.when(has_words, F.col("component_id")).alias("group"), F.when(~has_words, F.col("doc_id")).alias("empty")).agg(
+        first.alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

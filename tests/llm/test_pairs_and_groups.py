@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from carepath.llm import lines, near_copies, neighbours
 from carepath.llm.components import components
 
@@ -86,6 +87,14 @@ def test_near_copies_of_no_rows_and_of_a_null_id(spark):
     assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in rows) == [(0, 0, True), (1, 1, True), (1, 1, True)]
 
 
+def test_one_row_of_each_group_stays(spark):
+    a, b, c = (" ".join(WORDS[i:i + 60]) for i in (0, 100, 200))
+    docs = [(5, a), (5, a), (2, f"{a} end"), (3, b), (3, b), (None, b), (None, c), (None, c), (7, ""), (7, ""), (8, "")]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    got = corpus_pipeline.one_of_each_group(spark, table, "")
+    assert Counter(map(tuple, got.collect())) == Counter([(2, f"{a} end"), (3, b), (None, c), (7, ""), (8, "")])
+
+
 def test_lines_found_in_enough_documents_go_everywhere(spark):
     rng = random.Random(5)
     pool = ["Common", " common\t", "ÉCOLE", "école", "", "  ", "rare\r"] + [f"line {i}" for i in range(40)]
