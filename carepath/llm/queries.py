@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepath.llm import archive, byte_bpe, lines, mixing, near_copies, neighbours, quality, toxicity
+from carepath.llm import archive, byte_bpe, infill, languages, lines, mixing, near_copies, neighbours, quality, toxicity
 from carepath.session import new_output_dir
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -77,3 +77,21 @@ def token_round_trip(spark: SparkSession, root: str, ranks: str | None = None) -
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def fill_in_middle(spark: SparkSession, root: str) -> DataFrame:
+    """Every document cut for infilling, and the text rebuilt from the result."""
+    cut = infill.examples(_documents(spark, root), keep=["doc_id"])
+    rebuilt = infill.restored(F.col("output"), F.col("form"))
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                      F.sha2(rebuilt, 256).alias("restored_sha256"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learned from two thirds of those that name
+    theirs; the other third shows how well it does on documents it has not seen."""
+    docs = _documents(spark, root)
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
+    found = languages.labelled(docs, languages.fit(docs.where(~held_out)), keep=["doc_id"])
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"),
+                        F.col("language_score").alias("score"))
