@@ -64,9 +64,9 @@ def _lookup(m: Column, k: Column) -> Column:
     return F.when(k.isNotNull(), F.try_element_at(m, k))
 
 
-def dense_grid(observed: DataFrame, keys: list[str], nb: int, impute: bool,
-               backfill: bool = True) -> DataFrame:
-    """Dense series ``t = 0 .. nb - 1`` for each observed key combination.
+def dense_series(observed: DataFrame, keys: list[str], nb: int, impute: bool,
+                 backfill: bool = True) -> DataFrame:
+    """A dense series ``cells`` (t = 0 .. nb - 1, signal, value) for each observed key combination.
 
     ``observed`` has one row per (keys, t) with ``value``. ``signal`` is 1
     where observed. Unobserved buckets get 0, or with ``impute`` the last
@@ -89,8 +89,17 @@ def dense_grid(observed: DataFrame, keys: list[str], nb: int, impute: bool,
         return F.struct(t.alias("t"), F.when(F.array_contains(ks, t), 1).otherwise(0)
                         .alias("signal"), filled.cast("double").alias("value"))
 
-    cells = F.transform(F.sequence(F.lit(0), F.lit(nb - 1)), cell)
-    return g.select(*keys, F.inline(cells))
+    return g.select(*keys, F.transform(F.sequence(F.lit(0), F.lit(nb - 1)), cell).alias("cells"))
+
+
+def dense_grid(observed: DataFrame, keys: list[str], nb: int, impute: bool, backfill: bool = True) -> DataFrame:
+    """:func:`dense_series` with a row for each bucket."""
+    return in_rows(dense_series(observed, keys, nb, impute, backfill))
+
+
+def in_rows(series: DataFrame) -> DataFrame:
+    """One row for each of the ``cells`` of a series."""
+    return series.select(*[c for c in series.columns if c != "cells"], F.inline("cells"))
 
 
 def interval_window(events: DataFrame, hours: int, start: str = "start", stop: str = "stop",
@@ -120,7 +129,7 @@ def start_bucket(events: DataFrame, bucket: int, nb: int, start: str = "start")
 
 def carried_series(per_bucket: DataFrame, keys: list[str], nb: int, channels: list[str],
                    dose: str | None = None) -> DataFrame:
-    """Carry bucket values forward over ``t = 0 .. nb - 1``.
+    """Carry bucket values forward over the ``cells`` t = 0 .. nb - 1 of each series.
 
     ``per_bucket`` has one row per (keys, k) with ``stop_k`` (stop in bucket
     units) and the ``channels`` columns. Each column is carried separately from
@@ -151,8 +160,7 @@ def carried_series(per_bucket: DataFrame, keys: list[str], nb: int, channels: li
                        .cast("double").alias(ch))
         return F.struct(*out)
 
-    cells = F.transform(F.sequence(F.lit(0), F.lit(nb - 1)), cell)
-    return g.select(*keys, F.inline(cells))
+    return g.select(*keys, F.transform(F.sequence(F.lit(0), F.lit(nb - 1)), cell).alias("cells"))
 
 
 def presence_grid(events: DataFrame, keys: list[str], nb: int) -> DataFrame:

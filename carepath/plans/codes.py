@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepath.functions.text import clean_drug_name, epc_classes, lenient_number
 from carepath.functions.time import as_midnight, days_between, hours_between
 from carepath.operators.codes import attach_generic_names, to_icd10
+from carepath.operators.joins import broadcast_if_bounded
+from carepath.plans.output import JobOutput
 from carepath.sources.tables import Tables
 
 
@@ -123,3 +128,26 @@ def dictionary_lookup(spark: SparkSession, root: str) -> DataFrame:
         parts.append(found.select(F.lit(source).alias("source"), "subject_id", "hadm_id",
                                   F.col(keys[0]).cast("string").alias("code"), version.alias("icd_version"), "title"))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def disease_name_search(spark: SparkSession, root: str,
+                        terms: tuple[str, ...] = ("heart failure", "kidney infection", "MÉNIÈRE"),
+                        out_dir: str | None = None) -> DataFrame:
+    """Diagnosis codes whose title has all words of a disease name, with the
+    admissions and patients that carry each, to define a cohort without
+    knowing codes.
+
+    Words may stand in any order and inside longer words; case does not matter,
+    accents do. The admissions found by each term are written as a cohort."""
+    t = Tables(spark, root)
+    titles = t.dictionaries.filter(F.col("source") == "DIAGNOSIS").select("icd_code", "icd_version", "title").distinct()
+    has_words = F.array(*[F.struct(F.lit(term).alias("term"), reduce(and_, [
+        F.contains(F.lower("title"), F.lower(F.lit(word))) for word in term.split()], F.lit(True)).alias("found")) for term in terms])
+    matches = titles.select("*", F.inline(has_words)).filter("found").drop("found")
+    carriers = t.diagnoses_icd.select("subject_id", "hadm_id", "icd_code", "icd_version").join(
+        broadcast_if_bounded(matches), ["icd_code", "icd_version"])
+    out = JobOutput(spark, "disease_search", out_dir)
+    carriers = out.write(carriers, "diagnoses")
+    out.write(carriers.select("term", "subject_id", "hadm_id").distinct(), "cohort")
+    return carriers.groupBy("term", "icd_code", "icd_version", "title").agg(
+        F.countDistinct("hadm_id").alias("admissions"), F.countDistinct("subject_id").alias("patients"))

@@ -7,9 +7,12 @@ and returns the written cohort.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carepath.functions.time import as_midnight
 from carepath.operators.codes import admissions_with_root
 from carepath.operators.cohort import (CohortSpec, cohort_counts, hospital_visits, icu_visits,
                                        label_visits)
@@ -150,3 +153,50 @@ def censored_controls(spark: SparkSession, root: str, gap_days: int = 30) -> Dat
     return controls.select("hadm_id", "subject_id", min_valid.alias("min_valid_year"),
                            censored.alias("censored"))
 
+
+ATTRITION_STEPS = ("all", "survivors", "disease", "linked", "adults", "valid")
+
+
+def _steps_passed(tables: Tables, spec: CohortSpec) -> DataFrame:
+    """Every recorded visit of the setting with the number of selection steps that it passes in a row."""
+    if spec.setting == "hosp":
+        visits = tables.admissions
+    else:
+        known = tables.admissions.select("hadm_id", F.lit(True).alias("has_admission"))
+        visits = tables.icustays.join(known, "hadm_id", "left")
+    patients = tables.patients.select("subject_id", "anchor_age", "dod", F.lit(True).alias("has_patient"))
+    visits = visits.join(patients, "subject_id", "left")
+    start, end = spec.bounds
+    passed = {step: F.lit(True) for step in ATTRITION_STEPS}
+    if spec.task == "readmission":
+        died = F.col("hospital_expire_flag") == 1 if spec.setting == "hosp" else as_midnight("dod") < F.col(end)
+        passed["survivors"] = ~F.coalesce(died, F.lit(False))
+    if spec.phenotype:
+        carriers = admissions_with_root(tables.diagnoses_icd, tables.icd_map, spec.phenotype)
+        visits = visits.join(carriers.withColumn("has_disease", F.lit(True)), "hadm_id", "left")
+        passed["disease"] = F.col("has_disease").isNotNull()
+    passed["linked"] = F.col("has_patient").isNotNull() & (
+        F.lit(True) if spec.setting == "hosp" else F.col("has_admission").isNotNull())
+    passed["adults"] = F.coalesce(F.col("anchor_age") >= 18, F.lit(False))
+    passed["valid"] = F.col(start).isNotNull() & F.col(end).isNotNull()
+    if spec.setting == "icu" and spec.task == "los":
+        passed["valid"] &= F.col("los").isNotNull()
+    first_failed = F.coalesce(*[F.when(~ok, i) for i, ok in enumerate(passed.values())], F.lit(len(passed)))
+    return visits.select("subject_id", first_failed.alias("passed"))
+
+
+def cohort_attrition(spark: SparkSession, root: str) -> DataFrame:
+    """Visits and patients left after each selection step of every standard
+    cohort, and the visits that the step removes: the flow chart of a study."""
+    tables = Tables(spark, root)
+    parts = []
+    for task, spec in SUMMARY_TASKS.items():
+        # One row for each patient and outcome; the steps are counted from these.
+        per_patient = _steps_passed(tables, spec).groupBy("subject_id", "passed").agg(F.count("*").alias("n"))
+        steps = F.posexplode(F.array(*map(F.lit, ATTRITION_STEPS))).alias("step", "name")
+        left = per_patient.select("*", steps).groupBy("step", "name").agg(
+            F.coalesce(F.sum(F.when(F.col("passed") > F.col("step"), F.col("n"))), F.lit(0)).alias("visits"),
+            F.countDistinct(F.when(F.col("passed") > F.col("step"), F.col("subject_id"))).alias("patients"),
+            F.coalesce(F.sum(F.when(F.col("passed") == F.col("step"), F.col("n"))), F.lit(0)).alias("removed"))
+        parts.append(left.select(F.lit(task).alias("task"), "step", "name", "visits", "patients", "removed"))
+    return reduce(DataFrame.unionByName, parts)

@@ -20,6 +20,31 @@ def hosp_diagnosis_features(spark: SparkSession, root: str, out_dir: str | None
     return JobOutput(spark, "features", out_dir).write(d.select(*cols), "COND")
 
 
+#: Choices of coding a diagnosis, with the column that holds it.
+GROUPINGS = {"raw": "icd_code", "icd10": "new_code", "root": "root"}
+
+
+def diagnosis_code_summary(spark: SparkSession, root: str, chosen: str = "root", out_dir: str | None = None) -> DataFrame:
+    """Rows of each diagnosis code of the hospital cohort, and their mean per
+    admission that has it, under each choice of coding: as recorded, converted
+    to ICD-10, or its root.
+
+    The diagnoses under the ``chosen`` one are written as the condition
+    modality (subject, admission and code), and a list of codes for each choice."""
+    t = Tables(spark, root)
+    out = JobOutput(spark, "diagnosis_codes", out_dir)
+    rows = out.write(ev.diagnosis_features(t.diagnoses_icd, cohort_frame(t, HOSP_MORTALITY), t.icd_map), "diagnoses")
+    out.write(rows.select("subject_id", "hadm_id", F.col(GROUPINGS[chosen]).alias("code")).dropna(subset=["code"]), "COND")
+    coded = rows.select("hadm_id", F.explode(F.create_map(*[x for g, c in GROUPINGS.items() for x in (F.lit(g), F.col(c))]))
+                        .alias("grouping", "code")).dropna(subset=["code"])
+    # First the rows of each admission: a code of every admission then meets in partial counts only.
+    summary = coded.groupBy("grouping", "code", "hadm_id").agg(F.count("*").alias("n")).groupBy("grouping", "code").agg(
+        F.sum("n").alias("total_count"), (F.sum("n") / F.count("*")).alias("mean_frequency"))
+    summary = out.write(summary, "summary")
+    out.write(summary.select("grouping", "code"), "codes", partition_by=["grouping"])
+    return summary
+
+
 def icu_diagnosis_features(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Diagnoses of the admission of each ICU-cohort stay, with ICD-10 roots."""
     t = Tables(spark, root)
@@ -80,12 +105,13 @@ def lab_admission_imputation(spark: SparkSession, root: str) -> DataFrame:
 
 def icu_procedure_output_features(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Procedures and fluid outputs of ICU-cohort stays as events that were
-    there or not, with their hour from ICU admission."""
+    there or not, with their hour from ICU admission. An output without a
+    volume was not measured and drops out."""
     t = Tables(spark, root)
     cohort = cohort_frame(t, ICU_MORTALITY)
     parts = [ev.presence_events(events, cohort, time).select(
         F.lit(modality).alias("modality"), "stay_id", "itemid", F.col(time).alias("event_time"), "event_hours_from_admit")
-        for modality, events, time in (("PROC", t.procedureevents, "starttime"), ("OUT", t.outputevents, "charttime"))]
+        for modality, events, time in (("PROC", t.procedureevents, "starttime"), ("OUT", t.outputevents.dropna(), "charttime"))]
     return JobOutput(spark, "features", out_dir).write(parts[0].unionByName(parts[1]), "PROC_OUT")
 
 
@@ -128,3 +154,23 @@ def fluid_balance(spark: SparkSession, root: str) -> DataFrame:
     balance = F.col("intake_ml") - F.col("output_ml")
     return sums.select("stay_id", "day", "intake_ml", "output_ml", balance.alias("balance_ml"),
                        F.sum(balance).over(so_far).alias("cumulative_ml"))
+
+
+def hosp_procedure_output_profile(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Per procedure and fluid output of ICU-cohort stays: its events, the
+    stays that have it and its events per such stay, to choose features.
+
+    Repeated rows count once, and outputs without a volume not at all. A list of
+    codes for each modality is written for the user to edit."""
+    t = Tables(spark, root)
+    cohort = cohort_frame(t, ICU_MORTALITY).select("stay_id")
+    procedures = t.procedureevents.select("stay_id", "itemid", "starttime").distinct()
+    parts = [events.select(F.lit(modality).alias("modality"), "stay_id", "itemid")
+             for modality, events in (("PROC", procedures), ("OUT", t.outputevents.dropna().distinct()))]
+    per_stay = parts[0].unionByName(parts[1]).join(cohort, "stay_id", "left_semi").groupBy(
+        "modality", "itemid", "stay_id").agg(F.count("*").alias("n"))
+    profile = per_stay.groupBy("modality", "itemid").agg(F.sum("n").alias("total_count"), F.count("*").alias("stays"))
+    out = JobOutput(spark, "procedure_output_profile", out_dir)
+    profile = out.write(profile.withColumn("mean_frequency", F.col("total_count") / F.col("stays")), "profile")
+    out.write(profile.select("modality", "itemid"), "codes", partition_by=["modality"])
+    return profile

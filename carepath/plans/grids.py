@@ -47,14 +47,19 @@ def chart_window_events(tables: Tables, stays: DataFrame, hours: int, bucket: in
     return ts.point_buckets(chart, hours, bucket, anchor)
 
 
-def chart_grid(tables: Tables, spec: CohortSpec, hours: int, bucket: int, min_hours: int,
-               anchor: str, impute: bool) -> DataFrame:
+def chart_series(tables: Tables, spec: CohortSpec, hours: int, bucket: int, min_hours: int,
+                 anchor: str, impute: bool) -> DataFrame:
+    """One row per stay and chart item, with its ``cells``."""
     stays = grid_stays(tables, spec, min_hours)
     events = chart_window_events(tables, stays, hours, bucket, anchor)
     keys = ["stay_id", "itemid", "label"]
     observed = ts.bucket_means(events, keys, "valuenum")
-    grid = ts.dense_grid(observed, keys, ts.n_buckets(hours, bucket), impute)
-    return grid.select(*GRID_COLUMNS)
+    return ts.dense_series(observed, keys, ts.n_buckets(hours, bucket), impute)
+
+
+def chart_grid(tables: Tables, spec: CohortSpec, hours: int, bucket: int, min_hours: int,
+               anchor: str, impute: bool) -> DataFrame:
+    return ts.in_rows(chart_series(tables, spec, hours, bucket, min_hours, anchor, impute)).select(*GRID_COLUMNS)
 
 
 def _write_grid(spark: SparkSession, grid: DataFrame, stays: DataFrame, job: str,
@@ -109,7 +114,7 @@ def dose_series(orders: DataFrame, keys: list[str], hours: int, bucket: int,
     rx = ts.start_bucket(window(orders, hours), bucket, nb).repartition(*keys)
     per_bucket = rx.groupBy(*keys, "k").agg(
         (F.max("stop") / F.lit(float(bucket))).alias("stop_k"), F.avg("dose").alias("value"))
-    return ts.carried_series(per_bucket, keys, nb, ["value"], dose="value")
+    return ts.in_rows(ts.carried_series(per_bucket, keys, nb, ["value"], dose="value"))
 
 
 def medication_exposure(tables: Tables, hours: int = 72, bucket: int = 2) -> DataFrame:
@@ -130,8 +135,9 @@ def medication_exposure_grid(spark: SparkSession, root: str, hours: int = 72, bu
     return JobOutput(spark, "medication_grid", out_dir).write(grid, "grid")
 
 
-def infusion_grid(tables: Tables, hours: int = 72, bucket: int = 1, gap: int = 2,
-                  spec: CohortSpec = ICU_MORTALITY, anchor: str = "first") -> DataFrame:
+def infusion_series(tables: Tables, hours: int = 72, bucket: int = 1, gap: int = 2,
+                    spec: CohortSpec = ICU_MORTALITY, anchor: str = "first") -> DataFrame:
+    """One row per stay and infusion item, with its ``cells``."""
     stays = grid_stays(tables, spec, hours + gap)
     inf = ev.infusion_events(tables.inputevents, cohort_frame(tables, spec))
     inf = (inf.join(stays.select("stay_id", "L", "label"), "stay_id", "inner")
@@ -151,6 +157,11 @@ def infusion_grid(tables: Tables, hours: int = 72, bucket: int = 1, gap: int = 2
     return ts.carried_series(per_bucket, ["stay_id", "itemid", "label"], nb, ["rate", "amount"])
 
 
+def infusion_grid(tables: Tables, hours: int = 72, bucket: int = 1, gap: int = 2,
+                  spec: CohortSpec = ICU_MORTALITY, anchor: str = "first") -> DataFrame:
+    return ts.in_rows(infusion_series(tables, hours, bucket, gap, spec, anchor))
+
+
 def icu_infusion_grid(spark: SparkSession, root: str, hours: int = 72, bucket: int = 1,
                       gap: int = 2, out_dir: str | None = None) -> DataFrame:
     """Hourly activity, rate and amount of each infusion item per ICU stay."""
@@ -174,9 +185,11 @@ def feature_coverage(spark: SparkSession, root: str, hours: int = 72, bucket: in
     of all grid stays, and mean observed buckets per observing stay; guides
     which items to keep as features."""
     t = Tables(spark, root)
-    grid = chart_grid(t, ICU_MORTALITY, hours, bucket, hours + gap, "first", impute=False)
-    per_pair = grid.groupBy("itemid", "stay_id").agg(F.sum("signal").alias("_obs"))
-    total = grid_stays(t, ICU_MORTALITY, hours + gap).count()
+    stays = grid_stays(t, ICU_MORTALITY, hours + gap)
+    events = chart_window_events(t, stays, hours, bucket, "first")
+    per_pair = events.groupBy("stay_id", "itemid", "t").agg(F.first("t")).groupBy("itemid", "stay_id").agg(
+        F.count("*").alias("_obs"))
+    total = stays.count()
     per_item = per_pair.groupBy("itemid").agg(F.count(F.lit(1)).alias("stays"),
                                               F.avg("_obs").alias("mean_buckets"))
     return per_item.select("itemid", "stays", F.try_divide(

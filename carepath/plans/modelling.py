@@ -4,17 +4,19 @@ hourly buckets, 2-hour gap)."""
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carepath.operators import events as ev
 from carepath.operators import timeseries as ts
 from carepath.operators.metrics import calibration_by_group
-from carepath.operators.models import (ModelSpec, cross_validate, feature_names, fold_metrics, importances,
+from carepath.operators.matrices import aligned, by_bucket, code_positions
+from carepath.operators.models import (ModelSpec, cross_validate, feature_dictionary, fold_metrics, importances,
                                         to_vectors)
 from carepath.operators.splits import batches, holdout, kfold, oversample_minority
 from carepath.plans.cohorts import ICU_MORTALITY, cohort_frame
-from carepath.plans.grids import chart_grid, chart_window_events, grid_stays, infusion_grid
+from carepath.plans.grids import chart_series, chart_window_events, grid_stays, infusion_grid, infusion_series
 from carepath.plans.output import JobOutput
 from carepath.session import checkpointed
 from carepath.sources.tables import Tables
@@ -25,8 +27,12 @@ PAD = "<PAD>"
 GENDER_IDS = [(PAD, 0), ("M", 1), ("F", 2)]
 
 
+def mortality_series(t: Tables) -> DataFrame:
+    return chart_series(t, ICU_MORTALITY, HOURS, BUCKET, HOURS + GAP, "first", impute=False)
+
+
 def mortality_grid(t: Tables) -> DataFrame:
-    return chart_grid(t, ICU_MORTALITY, HOURS, BUCKET, HOURS + GAP, "first", impute=False)
+    return ts.in_rows(mortality_series(t))
 
 
 def aggregated_long(t: Tables) -> DataFrame:
@@ -61,7 +67,7 @@ def minority_oversampling(spark: SparkSession, root: str, seed: int = 42) -> Dat
     t = Tables(spark, root)
     rows = (cohort_frame(t, ICU_MORTALITY).select("stay_id", "label")
             .join(folds(t), "stay_id", "inner").filter(~F.col("fold").eqNullSafe(0)))
-    return oversample_minority(spark, rows.drop("fold"), "stay_id", seed=seed)
+    return oversample_minority(rows.drop("fold"), "stay_id", seed=seed)
 
 
 def holdout_split(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
@@ -102,22 +108,23 @@ def category_encoding(spark: SparkSession, root: str, k: int = 5, seed: int = 42
 
 
 def model_table(spark: SparkSession, t: Tables, k: int = 5, seed: int = 42
-                ) -> tuple[DataFrame, list[str]]:
+                ) -> tuple[DataFrame, DataFrame, int]:
     """Written once per run: one row per grid stay with fold, label, the
-    aggregated-feature vector and demographics; plus the feature names."""
+    aggregated-feature vector and demographics; the dictionary of features; its size."""
     long = aggregated_long(t).select(
         "stay_id", F.concat_ws("_", "modality", F.col("code").cast("string")).alias("name"),
         "value")
     out = JobOutput(spark, "model_features")
     long = out.write(long, "long")
-    names = feature_names(long)
-    vectors = to_vectors(long, "stay_id", names)
+    dictionary = out.write(feature_dictionary(long), "dictionary")
+    size = dictionary.count()
+    vectors = to_vectors(long, "stay_id", dictionary, size)
     demo = cohort_frame(t, ICU_MORTALITY).select("stay_id", "label", "gender", "ethnicity",
                                                  "insurance", "age")
     stays = long.filter(F.col("name").startswith("CHART_")).select("stay_id").distinct()
     data = (stays.join(demo, "stay_id", "inner").join(folds(t, k, seed), "stay_id", "left")
             .join(vectors, "stay_id", "inner"))
-    return out.write(data, "model_table"), names
+    return out.write(data, "model_table"), dictionary, size
 
 
 PRED_COLUMNS = ["stay_id", "fold", "label", "prob", "logit", "ethnicity", "gender", "age",
@@ -126,9 +133,9 @@ PRED_COLUMNS = ["stay_id", "fold", "label", "prob", "logit", "ethnicity", "gende
 
 def _cv(spark: SparkSession, root: str, spec: ModelSpec, job: str) -> DataFrame:
     t = Tables(spark, root)
-    data, names = model_table(spark, t)
+    data, _, size = model_table(spark, t)
     out = JobOutput(spark, job)
-    preds = cross_validate(spark, data, spec, "stay_id", len(names))
+    preds = cross_validate(spark, data, spec, "stay_id", size)
     written = out.write(preds.select(*PRED_COLUMNS), "predictions")
     out.write(fold_metrics(written), "fold_metrics")
     return written
@@ -152,20 +159,19 @@ def cv_random_forest(spark: SparkSession, root: str) -> DataFrame:
 def model_calibration_by_fold(spark: SparkSession, root: str) -> DataFrame:
     """Calibration error of the out-of-fold predictions of each classifier,
     fold by fold, from one table of features."""
-    data, names = model_table(spark, Tables(spark, root))
+    data, _, size = model_table(spark, Tables(spark, root))
     specs = {"boosted_trees": ModelSpec("gbt"), "logistic_regression": ModelSpec("lr", one_hot=True),
              "random_forest": ModelSpec("rf", one_hot=True)}
     out = JobOutput(spark, "calibration")
-    parts = [out.write(cross_validate(spark, data, spec, "stay_id", len(names)), model)
+    parts = [out.write(cross_validate(spark, data, spec, "stay_id", size), model)
              .select(F.lit(model).alias("model"), "fold", "label", "prob") for model, spec in specs.items()]
     return calibration_by_group(parts[0].unionByName(parts[1]).unionByName(parts[2]), ["model", "fold"])
 
 
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     """Named importances of the boosted-tree model fitted on all scored stays."""
-    t = Tables(spark, root)
-    data, names = model_table(spark, t)
-    return importances(spark, data, ModelSpec("gbt"), names, "stay_id")
+    data, dictionary, size = model_table(spark, Tables(spark, root))
+    return importances(data, ModelSpec("gbt"), dictionary, size, "stay_id")
 
 
 def visit_roots(t: Tables, visits: DataFrame, key: str) -> DataFrame:
@@ -222,7 +228,7 @@ def vocabulary_of(t: Tables, chart_series: DataFrame, infusion_series: DataFrame
 def code_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     """Ids of the codes and categories that the model inputs of the mortality cohort hold."""
     t = Tables(spark, root)
-    return vocabulary_of(t, mortality_grid(t), infusion_grid(t, HOURS, BUCKET, GAP))
+    return vocabulary_of(t, mortality_series(t), infusion_series(t, HOURS, BUCKET, GAP))
 
 
 def shape_metadata(spark: SparkSession, root: str) -> DataFrame:
@@ -255,33 +261,15 @@ def shape_metadata(spark: SparkSession, root: str) -> DataFrame:
     return shape(chart, "CHART").unionByName(shape(meds, "MEDS")).unionByName(shape(cond, "COND"))
 
 
-def _wide(grid: DataFrame, names: list[int], value_cols: dict[str, str]) -> DataFrame:
-    idx = {n: i for i, n in enumerate(names)}
-    m = F.create_map(*[x for n in names for x in (F.lit(n), F.lit(idx[n]))])
-    g = grid.withColumn("_i", m[F.col("itemid")])
-    agg = [F.map_from_entries(F.collect_list(F.struct("_i", F.col(src)))).alias(f"_{dst}")
-           for dst, src in value_cols.items()]
-    per = g.groupBy("stay_id", "t").agg(*agg)
-    seq = F.sequence(F.lit(0), F.lit(len(names) - 1))
-    cols = ["stay_id", "t"]
-    for dst in value_cols:
-        zero = F.lit(0) if dst == "signals" else F.lit(0.0)
-        cols.append(F.transform(seq, _dense_cell(F.col(f"_{dst}"), zero)).alias(dst))
-    return per.select(*cols)
-
-
-def _dense_cell(m, zero):
-    def cell(i):
-        return F.coalesce(F.try_element_at(m, i), zero)
-    return cell
-
-
 def wide_dynamic_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Per stay and bucket, dense value and signal vectors over the sorted
     cohort-wide chart item list."""
-    grid = mortality_grid(Tables(spark, root))
-    names = [r["itemid"] for r in grid.select("itemid").distinct().orderBy("itemid").collect()]
-    return _wide(grid, names, {"values": "value", "signals": "signal"})
+    series = checkpointed(mortality_series(Tables(spark, root)))
+    items = checkpointed(code_positions(series, "itemid"))
+    wide = aligned(series.select("stay_id").distinct(), series, "itemid", items, items.count(), NB, ["value", "signal"])
+    buckets = F.arrays_zip(F.sequence(F.lit(0), F.lit(NB - 1)).alias("t"), by_bucket(F.col("value"), NB).alias("values"),
+                           by_bucket(F.col("signal"), NB).alias("signals"))
+    return wide.select("stay_id", F.inline(buckets).alias("t", "values", "signals"))
 
 
 def nested_visit_record(spark: SparkSession, root: str) -> DataFrame:
@@ -308,59 +296,63 @@ def nested_visit_record(spark: SparkSession, root: str) -> DataFrame:
 
 
 def concatenated_feature_vectors(spark: SparkSession, root: str) -> DataFrame:
-    """Per stay: time-major flattened chart and infusion grids, diagnosis flags
+    """Per stay: time-major flattened chart and infusion series, diagnosis flags
     and demographics in one vector; positions are named ``<modality>_<code>_<t>``,
     ``COND_<root>``, ``age``, and ``<column>_<value>`` for categories.
 
     All items of bucket 0 come first, then those of bucket 1, and so on, so
     item i of n in bucket t is at ``t * n + i``; the static features follow."""
     t = Tables(spark, root)
-    chart = mortality_grid(t).select("stay_id", F.concat_ws(
-        "_", F.lit("CHART"), F.col("itemid").cast("string"), F.col("t").cast("string")).alias("name"),
-        "value", "t", F.lit("CHART").alias("kind"), "itemid")
-    meds = infusion_grid(t, HOURS, BUCKET, GAP).select("stay_id", F.concat_ws(
-        "_", F.lit("MEDS"), F.col("itemid").cast("string"), F.col("t").cast("string")).alias("name"),
-        F.col("amount").alias("value"), "t", F.lit("MEDS").alias("kind"), "itemid")
-    stays = grid_stays(t, ICU_MORTALITY, HOURS + GAP)
-    cond = (static_roots(t).join(stays.select("stay_id"), "stay_id", "left_semi")
-            .select("stay_id", F.explode("roots").alias("r")).filter(F.col("r") != PAD)
-            .select("stay_id", F.concat(F.lit("COND_"), "r").alias("name"), F.lit(1.0).alias("value")))
-    demo = stays.select("stay_id", F.explode(F.array(
-        F.struct(F.lit("age").alias("name"), F.col("age").cast("double").alias("value")),
-        *[F.struct(F.concat(F.lit(f"{c}_"), F.coalesce(F.col(c), F.lit("null"))).alias("name"),
-                   F.lit(1.0).alias("value")) for c in ("gender", "ethnicity", "insurance")]))
-        .alias("d")).select("stay_id", "d.name", "d.value")
-    static = cond.unionByName(demo)
-    long = chart.unionByName(meds).unionByName(static, allowMissingColumns=True)
     out = JobOutput(spark, "concatenated_features")
-    long = out.write(long, "long")
-    order = long.select("t", "kind", "itemid", "name").distinct().orderBy(
-        F.asc_nulls_last("t"), "kind", "itemid", "name")
-    names = [r["name"] for r in order.collect()]
-    out.write(spark.createDataFrame([(i, n) for i, n in enumerate(names)],
-                                    "position int, name string"), "feature_names")
-    vec = to_vectors(long, "stay_id", names, "features")
-    return vec.join(stays.select("stay_id", "label"), "stay_id", "inner")
+    stays = out.write(grid_stays(t, ICU_MORTALITY, HOURS + GAP), "stays")
+    features, names, width = stays.select("stay_id", "label"), [], 0
+    for kind, series, value in (("CHART", mortality_series(t), "value"),
+                                ("MEDS", infusion_series(t, HOURS, BUCKET, GAP), "amount")):
+        series = out.write(series, kind)
+        items = out.write(code_positions(series, "itemid"), f"{kind}_items")
+        size = items.count()
+        features = features.join(aligned(stays.select("stay_id"), series, "itemid", items, size, NB, [value]),
+                                 "stay_id").withColumnRenamed(value, kind)
+        names.append(items.select((F.col("position") + width).alias("item"), F.concat_ws("_", F.lit(kind), "itemid").alias("name")))
+        width += size
+
+    flags = [F.concat(F.lit(f"{c}_"), F.coalesce(c, F.lit("null"))) for c in ("gender", "ethnicity", "insurance")]
+    roots = F.transform(F.filter("roots", lambda r: r != PAD), lambda r: F.concat(F.lit("COND_"), r))
+    static = out.write(stays.join(static_roots(t), "stay_id").select(
+        "stay_id", "age", F.array_distinct(F.concat(roots, F.array(*flags))).alias("flags")), "static")
+    listed = static.select(F.explode("flags").alias("name")).union(spark.createDataFrame([("age",)], "name string"))
+    listed = out.write(code_positions(listed, "name"), "static_names")
+    n_static, age_at = listed.agg(F.count("*"), F.max(F.when(F.col("name") == "age", F.col("position")))).first()
+    placed = static.select("stay_id", "age", F.explode("flags").alias("name")).join(listed, "name").groupBy("stay_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("position", F.lit(1.0)))).alias("set"), F.first("age").cast("double").alias("age"))
+    static = placed.select("stay_id", F.transform(F.sequence(F.lit(0), F.lit(n_static - 1)), lambda i: F.when(
+        i == age_at, F.coalesce("age", F.lit(0.0))).otherwise(F.coalesce(F.try_element_at("set", i), F.lit(0.0)))).alias("static"))
+
+    buckets = F.explode(F.sequence(F.lit(0), F.lit(NB - 1))).alias("t")
+    dynamic = names[0].union(names[1]).select("item", "name", buckets).select(
+        (F.col("t") * width + F.col("item")).alias("position"), F.concat_ws("_", "name", "t").alias("name"))
+    out.write(dynamic.union(listed.select(F.col("position") + NB * width, "name")), "feature_names")
+    series = F.flatten(by_bucket(F.concat("CHART", "MEDS"), NB))
+    return features.join(static, "stay_id").select(
+        "stay_id", array_to_vector(F.concat(series, "static")).alias("features"), "label")
 
 
 def sequence_tensors(spark: SparkSession, root: str) -> DataFrame:
     """Per stay: bucket-by-feature matrices for chart values and drug amounts,
     a static diagnosis multi-hot vector and demographic ids."""
     t = Tables(spark, root)
-    grid = checkpointed(mortality_grid(t))
-    chart_names = [r["itemid"] for r in grid.select("itemid").distinct().orderBy("itemid").collect()]
-    chart = _wide(grid, chart_names, {"chart": "value"}).groupBy("stay_id").agg(
-        F.array_sort(F.collect_list(F.struct("t", "chart"))).alias("_c")).select(
-        "stay_id", F.col("_c.chart").alias("chart"))
-    inf = checkpointed(infusion_grid(t, HOURS, BUCKET, GAP))
-    med_names = [r["itemid"] for r in inf.select("itemid").distinct().orderBy("itemid").collect()]
-    meds = (_wide(inf, med_names, {"meds": "amount"}).groupBy("stay_id").agg(
-        F.array_sort(F.collect_list(F.struct("t", "meds"))).alias("_m"))
-        .select("stay_id", F.col("_m.meds").alias("meds"))) if med_names else None
+    stays = checkpointed(grid_stays(t, ICU_MORTALITY, HOURS + GAP))
+
+    def matrix(series: DataFrame, value: str, name: str) -> DataFrame:
+        items = checkpointed(code_positions(series, "itemid"))
+        wide = aligned(stays.select("stay_id"), series, "itemid", items, items.count(), NB, [value])
+        return wide.select("stay_id", by_bucket(F.col(value), NB).alias(name))
+
+    grid, inf = checkpointed(mortality_series(t)), checkpointed(infusion_series(t, HOURS, BUCKET, GAP))
+    chart, meds = matrix(grid, "value", "chart"), matrix(inf, "amount", "meds")
     vocab = checkpointed(vocabulary_of(t, grid, inf))
     roots_vocab = [r["token"] for r in vocab.filter((F.col("domain") == "COND") & (F.col("id") > 0))
                    .orderBy("id").collect()]
-    stays = grid_stays(t, ICU_MORTALITY, HOURS + GAP)
     static = static_roots(t).select("stay_id", F.transform(
         F.array(*[F.lit(r) for r in roots_vocab]) if roots_vocab else F.array().cast("array<string>"),
         lambda r: F.array_contains(F.col("roots"), r).cast("double")).alias("static"))
@@ -373,15 +365,8 @@ def sequence_tensors(spark: SparkSession, root: str) -> DataFrame:
             .join(F.broadcast(ids("GENDER", "gender")), "gender", "left")
             .join(F.broadcast(ids("ETH", "ethnicity")), "ethnicity", "left")
             .join(F.broadcast(ids("INS", "insurance")), "insurance", "left"))
-    out = demo.join(chart, "stay_id", "left").join(static, "stay_id", "left")
-    def zeros(width: int):
-        return F.array_repeat(F.array_repeat(F.lit(0.0), width), NB)
-
-    out = out.withColumn("chart", F.coalesce("chart", zeros(len(chart_names))))
-    if meds is not None:
-        out = out.join(meds, "stay_id", "left").withColumn("meds", F.coalesce("meds", zeros(len(med_names))))
-    return out.select("stay_id", "label", "chart", *(["meds"] if meds is not None else []),
-                      "static", "gender_id", "ethnicity_id", "insurance_id", "age")
+    out = demo.join(chart, "stay_id").join(meds, "stay_id").join(static, "stay_id", "left")
+    return out.select("stay_id", "label", "chart", "meds", "static", "gender_id", "ethnicity_id", "insurance_id", "age")
 
 
 def padded_code_matrices(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,10 @@ from carepath.plans.oracle import oracle_queries
 from tests.compare import assert_same, duck
 
 JOBS = {
+    "cohort_attrition": cohorts.cohort_attrition,
+    "diagnosis_code_summary": features.diagnosis_code_summary,
+    "disease_name_search": codes.disease_name_search,
+    "hosp_procedure_output_profile": features.hosp_procedure_output_profile,
     "dictionary_lookup": codes.dictionary_lookup,
     "lab_unit_conversion": summaries.lab_unit_conversion,
     "fluid_balance": features.fluid_balance,

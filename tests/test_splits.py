@@ -49,7 +49,7 @@ def test_batches_full_and_disjoint(spark):
 
 def test_oversampling_balances_classes(spark):
     df = _ids(spark, 300, 4).withColumn("label", (F.col("stay_id") % 7 == 0).cast("int"))
-    out = oversample_minority(spark, df, "stay_id").collect()
+    out = oversample_minority(df, "stay_id").collect()
     by_label = {}
     for r in out:
         by_label[r.label] = by_label.get(r.label, 0) + 1
