@@ -8,6 +8,8 @@ the cohort is needed after aggregation.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +17,12 @@ from carepath.functions.text import lenient_number
 from carepath.functions.time import hours_between
 from carepath.operators import events as ev
 from carepath.operators import timeseries as ts
+from carepath.operators.clean import clip_outliers
 from carepath.operators.codes import with_drug_name
 from carepath.operators.cohort import CohortSpec
 from carepath.plans.cohorts import HOSP_MORTALITY, ICU_MORTALITY, cohort_frame
 from carepath.plans.output import JobOutput
+from carepath.plans.summaries import allow_list_selection
 from carepath.sources.tables import Tables
 
 GRID_COLUMNS = ["stay_id", "itemid", "t", "signal", "value", "label"]
@@ -224,3 +228,43 @@ def hosp_lab_window_grid(spark: SparkSession, root: str, hours: int = 72, bucket
     written = out.write(grid, "grid")
     out.write(grid_stays(t, HOSP_MORTALITY, hours + gap).select("hadm_id", "label"), "labels")
     return written
+
+
+#: Window of each ICU task's chart grid: cohort, hours, bucket, hours that a stay must last, side, and whether gaps are filled.
+TASK_GRIDS = {
+    "mortality": (ICU_MORTALITY, 72, 1, 74, "first", False),
+    "los": (CohortSpec("icu", "los"), 24, 4, 24, "first", True),
+    "readmission": (CohortSpec("icu", "readmission"), 72, 1, 72, "last", False),
+}
+
+
+def cleaned_task_grids(spark: SparkSession, root: str, chart_items: DataFrame | None = None, lo: float = 0.0,
+                       hi: float = 98.0, out_dir: str | None = None) -> DataFrame:
+    """The chart grids of all ICU prediction tasks from one cleaned chart table.
+
+    Rows are de-duplicated, in dominant units, of the items in ``chart_items``
+    (rows ``itemid``; all items without it), and clipped to the item's exact
+    percentiles. They are written once, in buckets of the stay, so that no task
+    reads the raw events or shuffles the cleaned ones. Each task's grid is
+    written, and the labels of all its stays, also of those without events."""
+    t = Tables(spark, root)
+    out = JobOutput(spark, "cleaned_task_grids", out_dir)
+    chart = ev.chart_events(t.chartevents, cohort_frame(t, ICU_MORTALITY))
+    if chart_items is not None:
+        chart = allow_list_selection(chart, chart_items, "itemid")
+    selected = out.write(chart.select("stay_id", "itemid", "intime", "charttime", "valuenum"), "selected")
+    cleaned = out.write_bucketed(clip_outliers(selected, "itemid", "valuenum", lo, hi, out_col="value").select(
+        "stay_id", "itemid", hours_between("intime", "charttime").alias("h"), "value"), "events", "stay_id")
+    grids = []
+    for task, (spec, hours, bucket, min_hours, anchor, impute) in TASK_GRIDS.items():
+        stays = out.write(grid_stays(t, spec, min_hours).select("stay_id", "L", "label"), f"{task}_labels")
+        grid = out.write(cleaned_grid(cleaned, stays, hours, bucket, anchor, impute), f"{task}_grid")
+        grids.append(grid.select(F.lit(task).alias("task"), *GRID_COLUMNS))
+    return reduce(DataFrame.unionByName, grids)
+
+
+def cleaned_grid(events: DataFrame, stays: DataFrame, hours: int, bucket: int, anchor: str, impute: bool) -> DataFrame:
+    """The dense grid of ``stays`` from cleaned events (stay_id, itemid, h, value)."""
+    placed = ts.point_buckets(events.join(stays, "stay_id"), hours, bucket, anchor)
+    keys = ["stay_id", "itemid", "label"]
+    return ts.dense_grid(ts.bucket_means(placed, keys, "value"), keys, ts.n_buckets(hours, bucket), impute).select(*GRID_COLUMNS)

@@ -6,6 +6,8 @@ after a lost executor) start from durable files instead of recomputing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from carepath.session import new_output_dir
@@ -28,3 +30,15 @@ class JobOutput:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
         return self.spark.read.parquet(self.path(name))
+
+    def write_bucketed(self, df: DataFrame, name: str, key: str) -> DataFrame:
+        """Write ``df`` in buckets of ``key``, as many as a shuffle has
+        partitions. Joins and groupings by the key, alone or with others, then
+        read the table without shuffling it again.
+
+        Spark keeps the buckets in its catalog, under a name of this run's own.
+        """
+        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        table = f"{name}_{uuid.uuid4().hex}"
+        df.repartition(n, key).write.bucketBy(n, key).option("path", self.path(name)).saveAsTable(table)
+        return self.spark.table(table)
