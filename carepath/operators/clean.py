@@ -31,10 +31,14 @@ def unit_decisions(df: DataFrame, code: str, unit: str, cut_off: float = 0.95) -
 
 
 def dominant_unit_filter(df: DataFrame, code: str = "itemid", unit: str = "valueuom",
-                         cut_off: float = 0.95) -> DataFrame:
+                         cut_off: float = 0.95, deciding: str | None = None) -> DataFrame:
     """Drop rows in minority units of codes whose top unit share exceeds the
-    cut-off. Nothing is converted; codes below the cut-off keep all rows."""
-    decisions = broadcast_if_bounded(unit_decisions(df, code, unit, cut_off))
+    cut-off. Nothing is converted; codes below the cut-off keep all rows.
+
+    ``deciding`` names a boolean column: only rows where it holds count for the
+    shares, and codes without such a row drop out."""
+    counted = df.filter(F.col(deciding)) if deciding else df
+    decisions = broadcast_if_bounded(unit_decisions(counted, code, unit, cut_off))
     joined = df.join(decisions, code, "inner")
     keep = ~F.col("_enforce") | F.col(unit).eqNullSafe(F.col("_unit"))
     return joined.filter(keep).drop("_enforce", "_unit")

@@ -144,9 +144,12 @@ def impute_admission_ids(events: DataFrame, admissions: DataFrame,
 
 
 def lab_events(labevents: DataFrame, cohort: DataFrame, admissions: DataFrame,
-               cut_off: float = 0.95) -> DataFrame:
+               cut_off: float = 0.95, deciding: str | None = None) -> DataFrame:
     """Numeric lab rows of cohort patients attached to cohort admissions.
 
+    ``deciding`` names a boolean column of the cohort; only labs of admissions
+    where it holds decide on units.
+
     Missing admission ids are repaired only where they are missing: the rows
     with an id skip the lookup and are unioned back. Repeated rows are kept.
     """
@@ -157,9 +160,9 @@ def lab_events(labevents: DataFrame, cohort: DataFrame, admissions: DataFrame,
     with_id = labs.filter(F.col("hadm_id").isNotNull())
     repaired = impute_admission_ids(labs.filter(F.col("hadm_id").isNull()), admissions)
     labs = with_id.unionByName(repaired.drop("imputed"))
-    labs = labs.join(cohort.select("hadm_id", "admittime"), "hadm_id", "inner")
+    labs = labs.join(cohort.select("hadm_id", "admittime", *([deciding] if deciding else [])), "hadm_id", "inner")
     labs = labs.withColumn("lab_time_from_admit", F.col("charttime") - F.col("admittime"))
-    return dominant_unit_filter(labs, "itemid", "valueuom", cut_off)
+    return dominant_unit_filter(labs, "itemid", "valueuom", cut_off, deciding)
 
 
 LAB_COLUMNS = ["subject_id", "hadm_id", "itemid", "charttime", "valuenum", "valueuom",

@@ -118,12 +118,11 @@ def model_table(spark: SparkSession, t: Tables, k: int = 5, seed: int = 42
     long = out.write(long, "long")
     dictionary = out.write(feature_dictionary(long), "dictionary")
     size = dictionary.count()
-    vectors = to_vectors(long, "stay_id", dictionary, size)
     demo = cohort_frame(t, ICU_MORTALITY).select("stay_id", "label", "gender", "ethnicity",
                                                  "insurance", "age")
     stays = long.filter(F.col("name").startswith("CHART_")).select("stay_id").distinct()
     data = (stays.join(demo, "stay_id", "inner").join(folds(t, k, seed), "stay_id", "left")
-            .join(vectors, "stay_id", "inner"))
+            .join(to_vectors(stays, long, dictionary, size), "stay_id", "inner"))
     return out.write(data, "model_table"), dictionary, size
 
 
