@@ -44,16 +44,18 @@ def read_mapping_tsv(spark: SparkSession, path: str, table: str,
     so ranking by it restores the line order. Mapping files are fixed-size
     reference lists, so that ranking is one small sorted pass.
     """
-    raw = spark.read.option("header", True).option("sep", "\t").option("encoding", encoding).csv(path)
+    raw = (spark.read.option("header", True).option("sep", "\t").option("escape", '"')
+           .option("encoding", encoding).csv(path))
     raw = raw.toDF(*[c.strip().lower() for c in raw.columns])
     ordered = raw.withColumn("_order", F.monotonically_increasing_id()).withColumn(
         "line_no", F.row_number().over(Window.orderBy("_order")))
     return conform(ordered, table)
 
 
-def read_event_folder(spark: SparkSession, path: str, names: list[str],
+def read_event_folder(spark: SparkSession, path: str, names: list[str] | None = None,
                       sep: str = ",") -> DataFrame:
-    """Distinct rows of every CSV file in a folder (or glob), columns named by
-    position; used for externally prepared event and label files."""
-    raw = spark.read.option("sep", sep).csv(path)
-    return raw.toDF(*names[:len(raw.columns)]).distinct()
+    """Distinct rows of every CSV file in a folder (or glob); used for event
+    and label files that are delivered in parts. Columns are named by position,
+    or by the files' header if no ``names`` are given."""
+    raw = spark.read.option("sep", sep).option("escape", '"').option("header", names is None).csv(path)
+    return (raw.toDF(*names[:len(raw.columns)]) if names else raw).distinct()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from carepath.operators.timeseries import dense_grid
 from carepath.plans.summaries import wide_pivot
 from carepath.sources.files import read_event_folder, read_mapping_tsv, read_release_table
-from carepath.sources.ingest import ingest_all
+from carepath.sources.ingest import ingest_all, read_raw
 
 
 def test_release_layouts_bind_by_header_name(spark):
@@ -52,8 +52,21 @@ def test_csv_ingest_quarantines_rows(spark):
         f.write("subject_id,gender,anchor_age,anchor_year,anchor_year_group,dod\n1,F,50,2150,2014 - 2016,\n,M,40,2150,2014 - 2016,\n")
     got = ingest_all(spark, src, f"{out}/run", fmt="csv", tables=["patients"]).collect()[0]
     assert (got.rows_read, got.rows_written, got.rows_rejected) == (2, 1, 1)
-    q = spark.read.parquet(f"{out}/run/quarantine/patients").collect()[0]
-    assert q.reject_reason == "missing subject_id"
+    rejected = spark.read.parquet(f"{out}/run/patients/status=rejected").collect()
+    assert [r.reject_reason for r in rejected] == ["missing subject_id"]
+    assert [r.subject_id for r in spark.read.parquet(f"{out}/run/patients/status=clean").collect()] == [1]
+
+
+def test_large_csv_is_read_by_many_tasks(spark, tmp_path):
+    path = tmp_path / "patients.csv"
+    path.write_text("subject_id,gender\n" + "".join(f"{i},F\n" for i in range(50_000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        rows = read_raw(spark, str(path), "patients", "csv")
+        assert rows.rdd.getNumPartitions() > 4 and rows.count() == 50_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
 def test_wide_pivot_one_hot_and_mean(spark):
