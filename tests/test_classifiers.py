@@ -5,9 +5,11 @@ import math
 
 import pytest
 from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from carepath.operators.cohort import CohortSpec, label_visits
-from carepath.operators.models import ModelSpec, cross_validate, fit_temperature
+from carepath.operators.models import ModelSpec, cross_validate, fit, fit_temperature
+from carepath.operators.splits import balancing_weights, oversample_minority
 from carepath.operators.timeseries import last_interval_window
 
 
@@ -32,6 +34,37 @@ def test_each_stay_is_scored_once_with_its_logit(spark, stays, spec):
         assert r.logit == pytest.approx(want)
 
 
+@pytest.mark.parametrize("spec", [ModelSpec("gbt", rounds=2), ModelSpec("lr", one_hot=True),
+                                  ModelSpec("rf", one_hot=True)], ids=lambda s: s.kind)
+@pytest.mark.parametrize("n, k", [(0, 2), (1, 2), (10, 5)])
+def test_small_cohorts_are_scored(spark, n, k, spec):
+    """Ten stays have ten ethnicities, more than a fold leaves to train on."""
+    rows = [(i, i % k, i % 2, [float(i)], "F", f"group {i}", None, 40) for i in range(n)]
+    df = spark.createDataFrame(rows, "stay_id long, fold int, label int, dyn array<double>, gender string, "
+                                     "ethnicity string, insurance string, age int").withColumn("dyn", array_to_vector("dyn"))
+    preds = cross_validate(spark, df, spec, "stay_id", 1, k=k).collect()
+    assert sorted(r.stay_id for r in preds) == list(range(n)) and all(0 <= r.prob <= 1 for r in preds)
+    if n == 1:
+        assert preds[0].prob == 0.5
+    one_class = cross_validate(spark, df.withColumn("label", F.lit(0)), spec, "stay_id", 1, k=k).collect()
+    assert n < 10 or {r.prob for r in one_class} == {1 / 10}
+
+
+def test_weights_count_what_oversampling_copies(spark):
+    df = spark.range(300).select(F.col("id").alias("stay_id"), (F.col("id") % 7 == 0).cast("int").alias("label"))
+    copies = {r.stay_id: r["count"] for r in oversample_minority(df, "stay_id").groupBy("stay_id").count().collect()}
+    assert {r.stay_id: r.weight for r in balancing_weights(df, "stay_id").collect()} == copies
+
+
+def test_boosting_stops_when_the_held_back_loss_rises(spark):
+    """Made-up labels that no feature explains: more trees only fit noise."""
+    noise = spark.range(600).select(
+        F.col("id").alias("stay_id"), (F.xxhash64("id") % 2 == 0).cast("int").alias("label"),
+        array_to_vector(F.array(F.rand(1), F.rand(2))).alias("dyn"), F.lit("F").alias("gender"),
+        F.lit("A").alias("ethnicity"), F.lit("B").alias("insurance"), F.lit(50).alias("age"))
+    assert fit(noise, ModelSpec("gbt"), "stay_id", 2).stages[-1].getNumTrees < 20
+
+
 def test_temperature_is_positive_when_scores_run_against_labels(spark):
     against = spark.createDataFrame([(2.0, 0), (1.0, 0), (-2.0, 1), (-1.0, 1), (2.0, 1)], "logit double, label int")
     assert fit_temperature(against) > 1000
