@@ -97,8 +97,9 @@ def write_archives(pages: DataFrame, path: str, date: str, segment_bytes: int =
     Of the pages with equal payloads of at least ``least_revisit`` bytes, the
     one with the smallest page_id is written in full and the others as
     revisits of it. A null html is an empty payload; a null url is left out.
-    Rows with a null page_id are written in full. ``date`` is the time of
-    capture in the headers.
+    Rows with a null page_id are written in full. A page given twice is
+    written twice, whatever its length. ``date`` is the time of capture in the
+    headers.
     """
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("payload"))
     digest = F.sha1("payload")
@@ -111,7 +112,10 @@ def write_archives(pages: DataFrame, path: str, date: str, segment_bytes: int =
         name(F.col("first"), F.col("digest")).alias("refers_to")).distinct(), "warc")
     named = pages.withColumn("digest", digest).join(
         revisits, (F.col("page_id") == F.col("_page_id")) & (F.col("digest") == F.col("_digest")), "left")
-    named = named.select(name(F.col("page_id"), F.col("digest")).alias("record_id"), "url", "payload", "refers_to")
+    # Nothing refers to a page without an id, and there may be many with one text.
+    record_id = F.concat(name(F.col("page_id"), F.col("digest")),
+                         F.when(F.col("page_id").isNull(), F.concat(F.lit(":"), F.expr("uuid()"))).otherwise(""))
+    named = named.select(record_id.alias("record_id"), "url", "payload", "refers_to")
 
     def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -170,13 +174,15 @@ def _parsed(archives: DataFrame, segmented: bool) -> DataFrame:
 
 
 def _assemble(segments: pd.DataFrame) -> pd.DataFrame:
-    """One record from its segments; null payload if one is missing or the length is wrong."""
+    """A record from its segments, as often as all of them are there; null
+    payload if one is missing or the length is wrong."""
+    times = segments["segment"].value_counts().min()
     segments = segments.drop_duplicates("segment").sort_values("segment")
     first, message = segments.iloc[0], b"".join(segments["message"])
     whole = (segments["segment"].tolist() == list(range(1, len(segments) + 1))
              and segments["total_length"].max() == len(message))
     return pd.DataFrame([[first.record_id, first.record_type, first.uri, first.header_digest, first.refers_to,
-                          http_payload(message) if whole else None]],
+                          http_payload(message) if whole else None]] * times,
                         columns=[f.split()[0] for f in PAGE.split(", ")])
 
 
@@ -185,7 +191,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     uri, header_digest, refers_to (a record_id) and payload.
 
     The payload of a revisit is null, as is that of a record with a missing
-    segment or a wrong total length. Segments delivered twice count once.
+    segment or a wrong total length. A record that was written twice comes back
+    twice.
     """
     archives = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("content")
     segments = _parsed(archives, segmented=True)

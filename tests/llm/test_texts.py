@@ -66,6 +66,16 @@ def test_token_ids_are_those_of_the_rank_file(spark):
     assert byte_bpe.encode(docs.limit(0), tokens, keep=["doc_id"]).count() == 0
 
 
+@pytest.mark.parametrize("size", [10, 100_000])
+def test_repeated_pages_come_back_as_often_as_given(spark, size):
+    rows = [(1, "a", "x" * size), (1, "a", "x" * size), (2, "b", "x" * size), (None, "c", "x" * size), (None, "c", "x" * size)]
+    path = new_output_dir(spark, "test_archives")
+    archive.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), path, "2020-01-01T00:00:00Z")
+    got = [(r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in archive.archived_pages(spark, path).collect()]
+    assert sorted(got, key=str) == sorted([(1, size, "response", None)] * 2 + [(2, size, "revisit", 1)]
+                                          + [(None, size, "response", None)] * 2, key=str)
+
+
 def test_archives_keep_pages_and_point_repeats_to_the_first(spark):
     long = "<p>" + "é\r\n\r\nWARC/1.1\r\n" * 5000
     pages = [(5, "http://a/ b\r\n", long), (2, None, long), (3, "http://c", None), (4, "x", ""), (6, "y", "one")]
