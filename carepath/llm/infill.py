@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carepath.llm.storage import together
+
 WIDTH = 8192
 WORD = 64
 UNIT_START = r"[^A-Za-z]|(?<![A-Za-z])[A-Za-z]"
@@ -146,7 +148,7 @@ def examples(docs: DataFrame, keep: list[str], key: str = "doc_id", seed: int =
     digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col(key).cast("string"), F.lit(""))), 256)
     draws = [F.conv(F.substring(digest, 8 * i + 1, 8), 16, 10).cast("long") for i in range(4)]
     text = F.coalesce("text", F.lit(""))
-    cut = docs.select(F.struct(F.lit(0), *kept).alias("kept"), text.alias("text"), boundaries(text).alias("bounds"),
+    cut = docs.select(together(kept).alias("kept"), text.alias("text"), boundaries(text).alias("bounds"),
                       F.array(*draws).alias("draw"))
     ends = [F.col("draw")[i] % (F.col("bounds.n") + 1) for i in range(2)]
     has_marker = F.lit(False)

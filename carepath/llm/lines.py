@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
-from carepath.llm.storage import saved
+from carepath.llm.storage import packed, saved, unpacked
 from carepath.session import checkpointed
 
 BLANKS = " \t\n\x0b\x0c\r"
@@ -140,19 +140,19 @@ def _kept_lines(text: pd.Series, bitmap: pd.Series) -> pd.Series:
 def without_common_lines(docs: DataFrame, min_docs: int = 10, min_length: int = 1) -> DataFrame:
     """The documents with the lines that ``min_docs`` of them share taken out.
 
-    Keeps the columns of ``docs`` with the shortened ``text`` and adds
-    ``_n_lines``, counted before, and ``_n_dropped``. A null or empty text is
+    Keeps the columns of ``docs`` with the shortened ``text`` and adds (or
+    replaces) ``_n_lines``, counted before, and ``_n_dropped``. A null or empty text is
     one empty line, which is never dropped; null becomes empty. Rows that are
     equal in doc_id and text count as one document.
     """
-    given = docs.withColumn("text", F.coalesce("text", F.lit("")))
-    bitmaps = keep_bitmaps(given.select("doc_id", "text"), min_docs, min_length)
-    bitmaps = bitmaps.select(F.col("doc").alias("_doc"), F.col("doc_check").alias("_check"),
-                             F.col("n_dropped").alias("_dropped"), F.col("bitmap").alias("_bitmap"))
+    own = ["doc_id", "text"]
+    given = packed(docs, own).withColumn("text", F.coalesce("text", F.lit("")))
+    bitmaps = keep_bitmaps(given.select(own), min_docs, min_length)
     doc, check = _document(given)
-    cut = given.join(bitmaps, (doc == F.col("_doc")) & (check == F.col("_check")), "left")
+    cut = given.join(bitmaps, (doc == F.col("doc")) & (check == F.col("doc_check")), "left")
     # Only the texts that lose lines go through Python.
-    cut = cut.withColumn("_kept", _kept_lines(F.when(F.col("_bitmap").isNotNull(), F.col("text")), "_bitmap"))
-    return cut.select(*[F.coalesce("_kept", "text").alias(c) if c == "text" else cut[c] for c in docs.columns],
-                      (F.regexp_count("text", F.lit("\n")) + 1).cast("long").alias("_n_lines"),
-                      F.coalesce("_dropped", F.lit(0)).cast("long").alias("_n_dropped"))
+    cut = cut.withColumn("kept", _kept_lines(F.when(F.col("bitmap").isNotNull(), F.col("text")), "bitmap"))
+    counts = {"_n_lines": F.regexp_count("text", F.lit("\n")) + 1, "_n_dropped": F.coalesce("n_dropped", F.lit(0))}
+    cut = cut.select("doc_id", F.coalesce("kept", "text").alias("text"), "others",
+                     *[c.cast("long").alias(n) for n, c in counts.items()])
+    return cut.select(*unpacked(own, [c for c in docs.columns if c not in counts]), *counts)

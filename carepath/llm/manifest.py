@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carepath.llm.storage import saved
+from carepath.llm.storage import saved, together
 
 FANOUT = 8
 
@@ -112,7 +112,7 @@ def proofs(rows: DataFrame, tree: Column, order: list[Column], digest: Column, k
     keep = [c for c in keep if c.lower() not in ("leaf", "subroot", "root", "path")]
     names = [f"order_{i}" for i in range(len(order))]
     leaves = rows.select(F.coalesce(F.concat(F.lit("="), tree), F.lit("")).alias("tree"), digest.alias("digest"),
-                         *[c.alias(n) for c, n in zip(order, names)], F.struct(F.lit(0), *keep).alias("kept"))
+                         *[c.alias(n) for c, n in zip(order, names)], together(keep).alias("kept"))
     levels = _levels(_ranked(leaves, [*names, "digest"]))
     subroots = _tops(levels).select(F.lit("").alias("tree"), "digest", F.col("tree").alias("name"))
     upper = _levels(_ranked(subroots.withColumn("subtree", F.col("name")), ["name"]))

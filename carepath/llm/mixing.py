@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carepath.llm.storage import saved
+from carepath.llm.storage import packed, saved, unpacked
 
 WORD = r"[^\x20\x09-\x0D]+"
 RANGE_BITS = 10  # each source is cut into 1024 ranges of the key
@@ -88,8 +88,7 @@ def mix(docs: DataFrame, weigh=cycled_weights, ratio: float = 1.5, max_repeats:
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents of a mix, repeated as often as it takes them, in the
     columns of ``docs``. Rows that share a doc_id are taken alike."""
-    taken = mix(docs, **options).groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    taken = taken.where("_copies > 0").withColumnRenamed("doc_id", "_doc_id")
-    kept = docs.join(taken, docs["doc_id"].eqNullSafe(taken["_doc_id"]))
-    return kept.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(
-        *[kept[c] for c in docs.columns])
+    taken = mix(docs.select("doc_id", "source", "text"), **options).groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    taken = taken.where("copies > 0").withColumnRenamed("doc_id", "taken_id")
+    kept = packed(docs, ["doc_id"]).join(taken, F.col("doc_id").eqNullSafe(F.col("taken_id")))
+    return kept.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(unpacked(["doc_id"], docs.columns))
