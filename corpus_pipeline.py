@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from carepath.llm import byte_bpe, lines, mixing, near_copies, quality
 from carepath.llm.queries import VOCABULARY
-from carepath.llm.storage import saved
+from carepath.llm.storage import packed, saved, unpacked
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    return quality.scores(docs, keep=docs.columns).where("quality_score >= 0.5").select(docs.columns)
+    own = ["doc_id", "text"]
+    scored = quality.scores(packed(docs, own), keep=[*own, "others"])
+    return scored.where("quality_score >= 0.5").select(unpacked(own, docs.columns))
 
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -37,14 +39,15 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
     doc_id are copies like any other. Of texts without words, one stays for
     each doc_id.
     """
-    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "corpus_pipeline")
-    groups = near_copies.near_copies(rows.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
+    own = ["doc_id", "text"]
+    rows = saved(packed(docs, own).withColumn("row", F.monotonically_increasing_id()), "corpus_pipeline")
+    groups = near_copies.near_copies(rows.select(F.col("row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "row")
     has_words = F.col("n_shingles") > 0
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
-    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy(
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"]
+    kept = groups.join(rows.select("row", "doc_id"), "row").groupBy(
         F.when(has_words, F.col("component_id")).alias("group"), F.when(~has_words, F.col("doc_id")).alias("empty")).agg(
-        first.alias("_row"))
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+        first.alias("row"))
+    return rows.join(kept, "row", "left_semi").select(unpacked(own, docs.columns))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
