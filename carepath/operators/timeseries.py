@@ -127,8 +127,8 @@ def start_bucket(events: DataFrame, bucket: int, nb: int, start: str = "start")
     return ev.filter((F.col("k") >= 0) & (F.col("k") < nb))
 
 
-def carried_series(per_bucket: DataFrame, keys: list[str], nb: int, channels: list[str],
-                   dose: str | None = None) -> DataFrame:
+def carried_cells(per_bucket: DataFrame, keys: list[str], nb: int, channels: list[str],
+                  dose: str | None = None) -> DataFrame:
     """Carry bucket values forward over the ``cells`` t = 0 .. nb - 1 of each series.
 
     ``per_bucket`` has one row per (keys, k) with ``stop_k`` (stop in bucket
@@ -163,6 +163,12 @@ def carried_series(per_bucket: DataFrame, keys: list[str], nb: int, channels: li
     return g.select(*keys, F.transform(F.sequence(F.lit(0), F.lit(nb - 1)), cell).alias("cells"))
 
 
+def carried_series(per_bucket: DataFrame, keys: list[str], nb: int, channels: list[str],
+                   dose: str | None = None) -> DataFrame:
+    """:func:`carried_cells` with a row for each bucket."""
+    return in_rows(carried_cells(per_bucket, keys, nb, channels, dose))
+
+
 def presence_grid(events: DataFrame, keys: list[str], nb: int) -> DataFrame:
     """Dense 0/1 series of presence-only events already assigned to buckets
     ``t``: one row per observed (keys) pair and bucket, value 1 where seen."""

@@ -118,7 +118,7 @@ def dose_series(orders: DataFrame, keys: list[str], hours: int, bucket: int,
     rx = ts.start_bucket(window(orders, hours), bucket, nb).repartition(*keys)
     per_bucket = rx.groupBy(*keys, "k").agg(
         (F.max("stop") / F.lit(float(bucket))).alias("stop_k"), F.avg("dose").alias("value"))
-    return ts.in_rows(ts.carried_series(per_bucket, keys, nb, ["value"], dose="value"))
+    return ts.carried_series(per_bucket, keys, nb, ["value"], dose="value")
 
 
 def medication_exposure(tables: Tables, hours: int = 72, bucket: int = 2) -> DataFrame:
@@ -158,7 +158,7 @@ def infusion_series(tables: Tables, hours: int = 72, bucket: int = 1, gap: int =
     per_bucket = per_order.groupBy("stay_id", "itemid", "label", "k").agg(
         (F.avg("stop") / F.lit(float(bucket))).alias("stop_k"), F.avg("rate").alias("rate"),
         F.avg("amount").alias("amount"))
-    return ts.carried_series(per_bucket, ["stay_id", "itemid", "label"], nb, ["rate", "amount"])
+    return ts.carried_cells(per_bucket, ["stay_id", "itemid", "label"], nb, ["rate", "amount"])
 
 
 def infusion_grid(tables: Tables, hours: int = 72, bucket: int = 1, gap: int = 2,
