@@ -1,16 +1,18 @@
 """Clinical note processing: sections, target mentions and their context.
 
 Notes are cut into sentences, sentences into scopes at ``;``, scopes into
-words (runs of letters, digits and hyphens). Phrases from a rule table are
-matched case-insensitively on whole words by joining each word with the
-rules whose first word it is, then confirming the following words. Context
-cues are matched the same way; a mention's flags come from per-scope cue
-positions, so no mention is ever paired with every cue of its note.
+words (runs of letters, digits and hyphens). Phrases are matched
+case-insensitively on whole words within the word array of a scope: a word
+that opens a phrase is looked up in the rules, then the following words are
+confirmed. Only scopes with such a word leave the row of their note, and no
+step shuffles.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Sentence ends: after '.', '!' or '?' followed by white space or the end of
@@ -78,17 +80,6 @@ CONTEXT_RULES = [
 ]
 
 
-def rule_table(spark: SparkSession, rules: list[tuple], kind: str) -> DataFrame:
-    """Rules as a DataFrame with the phrase split into lower-case words."""
-    if kind == "target":
-        df = spark.createDataFrame(rules, "label string, phrase string, icd_code string")
-    else:
-        df = spark.createDataFrame(rules, "category string, phrase string, direction string")
-    words = F.regexp_extract_all(F.lower("phrase"), F.lit(WORD), 0)
-    return df.withColumn("_words", words).withColumn("_first", F.col("_words")[0]).withColumn(
-        "_len", F.size("_words"))
-
-
 def sentences(notes: DataFrame) -> DataFrame:
     """One row per non-empty trimmed sentence: ``note_id, sentence_no, sentence``."""
     pieces = F.filter(F.transform(F.split("text", SENTENCE_SPLIT),
@@ -109,99 +100,85 @@ def sections(notes: DataFrame) -> DataFrame:
                     F.regexp_replace(body, OUTER_WS, "").alias("body"))
 
 
-def max_phrase_words(*rule_lists: list[tuple]) -> int:
-    return max(len(r[1].split()) for rules in rule_lists for r in rules)
-
-
-def words(notes: DataFrame, look_ahead: int = 1) -> DataFrame:
-    """One row per word with its note-wide index and its scope.
-
-    Columns: ``note_id, scope_id, start_word`` (0-based in the note),
-    ``word``, and ``_next_lw``, ``_next_word``, ``_next_scope``: the
-    lower-case words, words and scopes of this and the next
-    ``look_ahead - 1`` words of the note, for multi-word phrase matching.
-    """
-    s = sentences(notes)
-    scopes = s.select("note_id", "sentence_no", F.posexplode(F.split("sentence", ";"))
-                      .alias("scope_no", "scope"))
-    scopes = scopes.withColumn("_w", F.regexp_extract_all("scope", F.lit(WORD), 0))
-    order = Window.partitionBy("note_id").orderBy("sentence_no", "scope_no")
-    offsets = scopes.withColumn("scope_id", F.row_number().over(order)).withColumn(
-        "_off", F.coalesce(F.sum(F.size("_w")).over(
-            order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    w = offsets.select("note_id", "scope_id", "_off", F.posexplode("_w").alias("pos", "word"))
-    w = w.select("note_id", "scope_id", (F.col("_off") + F.col("pos")).alias("start_word"),
-                 "word", F.lower("word").alias("lw"))
-    by_pos = Window.partitionBy("note_id").orderBy("start_word")
-    ahead = range(look_ahead)
-    return w.select(
-        "note_id", "scope_id", "start_word", "word",
-        F.array(*[F.lead("lw", i).over(by_pos) for i in ahead]).alias("_next_lw"),
-        F.array(*[F.lead("word", i).over(by_pos) for i in ahead]).alias("_next_word"),
-        F.array(*[F.lead("scope_id", i).over(by_pos) for i in ahead]).alias("_next_scope"))
-
-
-def _matches(w: DataFrame, rules: DataFrame) -> DataFrame:
-    """Rule matches starting at each word: same words, all in one scope."""
-    j = w.join(F.broadcast(rules), w["_next_lw"][0] == rules["_first"], "inner")
-    ok = ((F.slice("_next_lw", 1, F.col("_len")) == F.col("_words"))
-          & (F.element_at("_next_scope", F.col("_len")) == F.col("scope_id")))
-    return j.filter(ok).withColumn("end_word", F.col("start_word") + F.col("_len") - 1)
-
-
-def mentions(notes: DataFrame, targets: DataFrame, cues: DataFrame, look_ahead: int) -> DataFrame:
-    """One row per target mention with negation, history, family flags and
-    the nearest governing severity cue. Overlapping target matches within a
-    scope resolve to the longest (then earliest)."""
-    w = words(notes, look_ahead)
-    t = _matches(w, targets).select(
-        "note_id", "scope_id", F.struct(
-            (-F.col("_len")).alias("neg_len"), F.col("start_word").alias("start"),
-            F.col("end_word").alias("end"), "label",
-            F.array_join(F.slice("_next_word", 1, F.col("_len")), " ").alias("text"),
-            "icd_code").alias("m"))
-    per_scope = t.groupBy("note_id", "scope_id").agg(F.array_sort(F.collect_list("m")).alias("_c"))
-    kept = F.aggregate("_c", F.array().cast(per_scope.schema["_c"].dataType),
-                       lambda acc, m: F.when(F.exists(acc, lambda a: (a["start"] <= m["end"])
-                                                      & (m["start"] <= a["end"])), acc)
-                       .otherwise(F.concat(acc, F.array(m))))
-    ment = per_scope.select("note_id", "scope_id", F.explode(kept).alias("m")).select(
-        "note_id", "scope_id", "m.start", "m.end", "m.label", "m.text", "m.icd_code")
-
-    c = _matches(w, cues).select("note_id", "scope_id", F.col("start_word").alias("c_start"),
-                                 F.col("end_word").alias("c_end"), "category", "direction",
-                                 F.lower("phrase").alias("cue"))
-    fwd = F.col("direction") == "forward"
-
-    def first_end(cat: str):
-        return F.min(F.when(fwd & (F.col("category") == cat), F.col("c_end")))
-
-    sev_cue = F.when(fwd & (F.col("category") == "SEVERITY"),
-                     F.struct(F.col("c_end").alias("end"), F.col("cue")))
-    ctx = c.groupBy("note_id", "scope_id").agg(
-        first_end("NEGATED").alias("_neg"), first_end("HISTORICAL").alias("_hist"),
-        first_end("FAMILY").alias("_fam"),
-        F.max(F.when(~fwd & (F.col("category") == "FAMILY"), F.col("c_start"))).alias("_famb"),
-        F.array_sort(F.collect_list(sev_cue)).alias("_sev"))
-    out = ment.join(ctx, ["note_id", "scope_id"], "left")
-
-    def before(col):
-        return F.coalesce(F.col(col) < F.col("start"), F.lit(False))
-
-    governing = F.filter(F.coalesce(F.col("_sev"), F.array().cast(ctx.schema["_sev"].dataType)),
-                         lambda x: x["end"] < F.col("start"))
-    severity = F.when(F.size(governing) > 0, F.element_at(governing, -1)["cue"])
-    return out.select(
-        "note_id", F.col("start").cast("int").alias("start_word"), "label", "text", "icd_code",
-        before("_neg").alias("is_negated"), before("_hist").alias("is_historical"),
-        (before("_fam") | F.coalesce(F.col("_famb") > F.col("end"), F.lit(False)))
-        .alias("is_family"), severity.alias("severity"))
+def scopes_with(notes: DataFrame, openers: list[str]) -> DataFrame:
+    """Scopes that hold one of the lower-case words ``openers``: ``note_id``,
+    the scope's words ``w`` and the number ``before`` of words that the note has before it."""
+    pieces = F.flatten(F.transform(F.split("text", SENTENCE_SPLIT), lambda s: F.split(s, ";")))
+    worded = notes.select("note_id", F.transform(pieces, lambda s: F.regexp_extract_all(s, F.lit(WORD), F.lit(0))).alias("_scopes"))
+    numbered = F.transform("_scopes", lambda w, i: F.struct(w.alias("w"), i.alias("i")))
+    held = F.filter(numbered, lambda s: F.exists(s["w"], lambda x: F.lower(x).isin(openers)))
+    found = worded.select("note_id", F.transform("_scopes", F.size).alias("_sizes"), held.alias("_held")).filter(
+        F.size("_held") > 0).select("note_id", "_sizes", F.inline("_held"))
+    before = F.aggregate(F.slice("_sizes", F.lit(1), F.col("i")), F.lit(0), lambda n, size: n + size)
+    return found.select("note_id", "w", before.alias("before"))
+
+
+def _phrase_words(rule: tuple) -> list[str]:
+    """Words of the phrase, the second field of a rule, as in :data:`WORD`."""
+    return re.findall(r"(?:[^\W_]|-)+", rule[1].lower())
+
+
+def phrase_matches(words: str, rules: list[tuple], fields: list[str]) -> Column:
+    """Occurrences of the rules' phrases in an array of lower-case words, as
+    structs of the first and last position (``start``, ``end``) and the rule's ``fields``.
+
+    The rules are part of the expression, which suits lists of up to a few thousand phrases."""
+    if not rules:
+        return F.array().cast(f"array<struct<start int, end int, {', '.join(f'{f} string' for f in fields)}>>")
+    by_opener: dict[str, list[Column]] = {}
+    for rule in rules:
+        parts = _phrase_words(rule)
+        values = [F.lit(v).cast("string").alias(f) for f, v in zip(fields, rule)]
+        by_opener.setdefault(parts[0], []).append(F.struct(F.array(*[F.lit(w) for w in parts]).alias("parts"), *values))
+    book = F.create_map(*[x for opener, found in by_opener.items() for x in (F.lit(opener), F.array(*found))])
+    openings = F.filter(F.transform(words, lambda w, i: F.struct(w.alias("w"), i.alias("i"))),
+                        lambda o: o["w"].isin(list(by_opener)))
+
+    def confirmed(o: Column) -> Column:
+        told = F.filter(F.try_element_at(book, o["w"]),
+                        lambda r: F.slice(words, o["i"] + 1, F.size(r["parts"])) == r["parts"])
+        return F.transform(told, lambda r: F.struct(
+            o["i"].alias("start"), (o["i"] + F.size(r["parts"]) - 1).alias("end"), *[r[f].alias(f) for f in fields]))
+    return F.flatten(F.transform(openings, confirmed))
 
 
 def mention_table(spark: SparkSession, notes: DataFrame,
                   targets: list[tuple] = TARGET_RULES,
                   context: list[tuple] = CONTEXT_RULES) -> DataFrame:
-    """Mentions of ``targets`` in ``notes`` with context from ``context``
-    (both replaceable rule lists)."""
-    return mentions(notes, rule_table(spark, targets, "target"),
-                    rule_table(spark, context, "context"), max_phrase_words(targets, context))
+    """One row per mention of ``targets`` in ``notes`` with negation, history
+    and family flags and the nearest governing severity cue of ``context``
+    (both replaceable rule lists). Overlapping matches within a scope resolve
+    to the longest, then the earliest."""
+    scopes = scopes_with(notes, sorted({_phrase_words(t)[0] for t in targets})).select(
+        "*", F.transform("w", F.lower).alias("lw"))
+    found = scopes.select("note_id", "before", "w", "lw", phrase_matches("lw", targets, ["label", "phrase", "icd_code"]).alias("found"))
+    found = found.filter(F.size("found") > 0).select(
+        "note_id", "before", phrase_matches("lw", context, ["category", "phrase", "direction"]).alias("cues"),
+        F.array_sort(F.transform("found", lambda m: F.struct(
+            (m["start"] - m["end"]).alias("rank"), m["start"].alias("start"), m["end"].alias("end"), m["label"].alias("label"),
+            F.array_join(F.slice("w", m["start"] + 1, m["end"] - m["start"] + 1), " ").alias("text"),
+            m["icd_code"].alias("icd_code")))).alias("found"))
+    kept = F.aggregate("found", F.slice("found", 1, 0), lambda acc, m: F.when(
+        F.exists(acc, lambda a: (a["start"] <= m["end"]) & (m["start"] <= a["end"])), acc).otherwise(F.concat(acc, F.array(m))))
+
+    def cues(category: str, direction: str = "forward") -> Column:
+        return F.filter("cues", lambda c: (c["category"] == category) & (c["direction"] == direction))
+
+    def first_end(category: str) -> Column:
+        return F.array_min(F.transform(cues(category), lambda c: c["end"]))
+
+    severity = F.array_sort(F.transform(cues("SEVERITY"), lambda c: F.struct(c["end"].alias("end"), F.lower(c["phrase"]).alias("cue"))))
+    placed = found.select("note_id", "before", first_end("NEGATED").alias("neg"), first_end("HISTORICAL").alias("hist"),
+                          first_end("FAMILY").alias("fam"), severity.alias("sev"),
+                          F.array_max(F.transform(cues("FAMILY", "backward"), lambda c: c["start"])).alias("fam_after"),
+                          F.inline(kept))
+
+    def governed(end: str) -> Column:
+        return F.coalesce(F.col(end) < F.col("start"), F.lit(False))
+
+    nearest = F.try_element_at(F.filter("sev", lambda c: c["end"] < F.col("start")), F.lit(-1))["cue"]
+    return placed.select(
+        "note_id", (F.col("before") + F.col("start")).cast("int").alias("start_word"), "label", "text", "icd_code",
+        governed("neg").alias("is_negated"), governed("hist").alias("is_historical"),
+        (governed("fam") | F.coalesce(F.col("fam_after") > F.col("end"), F.lit(False))).alias("is_family"),
+        nearest.alias("severity"))

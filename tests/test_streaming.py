@@ -102,3 +102,37 @@ def test_means_are_exact_after_a_batch_dies_half_way(spark, monkeypatch):
     got = {(r.stay_id, r.hour): (r.n, r.mean_value) for r in
            chart_bucket_means(spark, src, stays, f"{work}/log", f"{work}/ck").collect()}
     assert got == {(1, 0): (2, 85.0), (1, 2): (1, 70.0)}
+
+
+def test_running_table_is_exact_when_compaction_dies(spark):
+    land, work = tempfile.mkdtemp(), tempfile.mkdtemp()
+    stays = spark.createDataFrame([(1, T0), (2, T0)], "stay_id long, intime timestamp_ntz")
+
+    def table():
+        updates = aggregates.chart_hour_updates(spark, f"{land}/chartevents*.parquet", stays)
+        return aggregates.RunningTable(updates, ["stay_id", "itemid", "hour"], f"{work}/log", least_rows=1)
+
+    def rows():
+        return {(r.stay_id, r.hour): (r.n, r.total) for r in table().current().collect()}
+
+    table().run(f"{work}/ck")  # nothing has arrived yet
+    assert rows() == {}
+    write_file(land, "chartevents-0001", chart_rows(1, 0, [80.0]) + chart_rows(2, 1, [60.0]))
+    table().run(f"{work}/ck")
+    first = table()._epoch()
+    assert first[0] == 1 and rows() == {(1, 0): (1, 80.0), (2, 1): (1, 60.0)}
+
+    write_file(land, "chartevents-0002", chart_rows(1, 0, [90.0]))
+    table().run(f"{work}/ck")
+    assert table()._epoch() == first  # one new row beside a snapshot of two
+    want = {(1, 0): (2, 170.0), (2, 1): (1, 60.0)}
+    assert rows() == want
+
+    # A compaction that is stopped leaves a snapshot that no list names.
+    table().current().limit(1).write.parquet(f"{work}/log/half_written/snapshot")
+    assert rows() == want and table()._epoch() == first
+    table().compact()
+    assert rows() == want and table()._epoch()[0] == 2
+    write_file(land, "chartevents-0003", chart_rows(2, 1, [70.0]))
+    table().run(f"{work}/ck")
+    assert rows() == {(1, 0): (2, 170.0), (2, 1): (2, 130.0)}
