@@ -14,6 +14,7 @@ from carepath.operators.metrics import calibration_by_group
 from carepath.operators.matrices import aligned, by_bucket, code_positions
 from carepath.operators.models import (ModelSpec, cross_validate, feature_dictionary, fold_metrics, importances,
                                         to_vectors)
+from carepath.operators.shards import write_shards
 from carepath.operators.splits import batches, holdout, kfold, oversample_minority
 from carepath.plans.cohorts import ICU_MORTALITY, cohort_frame
 from carepath.plans.grids import chart_series, chart_window_events, grid_stays, infusion_grid, infusion_series
@@ -368,6 +369,15 @@ def sequence_tensors(spark: SparkSession, root: str) -> DataFrame:
     return out.select("stay_id", "label", "chart", "meds", "static", "gender_id", "ethnicity_id", "insurance_id", "age")
 
 
+def training_shards(spark: SparkSession, root: str, batch_size: int = 200, batches_per_shard: int = 50,
+                    seed: int = 42, out_dir: str | None = None) -> DataFrame:
+    """Where each random batch of :func:`sequence_tensors` lies in files of
+    equal size, so that a trainer reads one run of rows per step."""
+    out = JobOutput(spark, "training_shards", out_dir)
+    rows = out.write(sequence_tensors(spark, root), "tensors")
+    return out.write(write_shards(rows, "stay_id", out.path("shards"), batch_size, batches_per_shard, seed), "manifest")
+
+
 def padded_code_matrices(spark: SparkSession, root: str) -> DataFrame:
     """Per stay and modality: the stay's code ids, and per bucket the code id
     times its signal and the values, zero-padded to the largest number of
