@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from carepath.operators import events as ev
 from carepath.operators import timeseries as ts
+from carepath.operators.joins import broadcast_if_bounded
 from carepath.operators.metrics import calibration_by_group
 from carepath.operators.matrices import aligned, by_bucket, code_positions
 from carepath.operators.models import (ModelSpec, cross_validate, feature_dictionary, fold_metrics, importances,
@@ -101,8 +102,8 @@ def category_encoding(spark: SparkSession, root: str, k: int = 5, seed: int = 42
     levels = seen.withColumn("idx", (F.row_number().over(w) - 1).cast("int"))
     n_levels = levels.groupBy("column_name", "test_fold").agg(F.count(F.lit(1)).alias("_n"))
     applied = long.withColumn("test_fold", F.explode(F.sequence(F.lit(0), F.lit(k - 1))))
-    out = (applied.join(levels, ["column_name", "test_fold", "value"], "left")
-           .join(n_levels, ["column_name", "test_fold"], "left"))
+    out = (applied.join(broadcast_if_bounded(levels), ["column_name", "test_fold", "value"], "left")
+           .join(F.broadcast(n_levels), ["column_name", "test_fold"], "left"))  # three columns, k folds
     return out.select(F.col("test_fold").cast("int").alias("fold"), "stay_id", "column_name",
                       "value", F.coalesce(F.col("idx"), F.col("_n"), F.lit(0)).cast("int")
                       .alias("idx"))

@@ -16,6 +16,7 @@ from carepath.operators.codes import to_icd10
 from carepath.operators.joins import broadcast_if_bounded
 from carepath.plans.cohorts import HOSP_READMISSION, cohort_frame
 from carepath.plans.output import JobOutput
+from carepath.session import checkpointed
 from carepath.sources.tables import Tables
 
 MAX_PIVOT_VALUES = 100_000
@@ -213,7 +214,8 @@ def lab_unit_conversion(spark: SparkSession, root: str) -> DataFrame:
     counts = labs.filter(F.col("valueuom").isNotNull()).groupBy("itemid", "valueuom").agg(F.count("*").alias("n"))
     main = counts.groupBy("itemid").agg(F.min_by("valueuom", F.struct(-F.col("n"), "valueuom")).alias("main"))
     factors = t.lab_unit_factors.select("itemid", F.col("from_unit").alias("valueuom"), F.col("to_unit").alias("main"), "factor")
-    rows = labs.join(main, "itemid", "left").join(factors, ["itemid", "valueuom", "main"], "left")
+    rows = labs.join(broadcast_if_bounded(main), "itemid", "left").join(
+        broadcast_if_bounded(factors, materialize=False), ["itemid", "valueuom", "main"], "left")
     same = F.coalesce(F.col("valueuom") == F.col("main"), F.lit(False))
     value = F.when(same, F.col("valuenum")).otherwise(F.col("valuenum") * F.col("factor"))
     return rows.select("labevent_id", "itemid", "valuenum", "valueuom", value.alias("value"),
@@ -233,26 +235,30 @@ def record_consistency(spark: SparkSession, root: str, out_dir: str | None = Non
     stay that a row names exists, and its end is not before its start. The
     broken rows are written apart as JSON with their table and rule."""
     t = Tables(spark, root)
-    known = {"patient": (["subject_id"], t.patients), "admission": (["hadm_id", "subject_id"], t.admissions),
-             "stay": (["stay_id", "hadm_id"], t.icustays)}
+    known = {rule: checkpointed(table.select(*cols).distinct()) for rule, cols, table in (
+        ("patient", ["subject_id"], t.patients), ("admission", ["hadm_id", "subject_id"], t.admissions),
+        ("stay", ["stay_id", "hadm_id"], t.icustays))}
     checked, broken = [], []
     for name in PATIENT_TABLES:
         rows = t.read(name)
-        rules = {"patient": ["subject_id"]}
-        rules |= {"admission": known["admission"][0]} if name != "admissions" else {}
-        rules |= {"stay": known["stay"][0]} if name in STAY_TABLES else {}
-        rules |= {"order": list(SPANS[name])} if name in SPANS else {}
+        rules = ["patient"] + ["admission"] * (name != "admissions") + ["stay"] * (name in STAY_TABLES)
+        columns = {rule: known[rule].columns for rule in rules} | ({"order": list(SPANS[name])} if name in SPANS else {})
         filled = {rule: F.forall(F.array(*[F.col(c).isNotNull() for c in cols]), lambda x: x)
-                  for rule, cols in rules.items()}
+                  for rule, cols in columns.items()}
         checked.append(rows.agg(*[F.count_if(f).alias(rule) for rule, f in filled.items()]).select(
             F.lit(name).alias("table_name"),
-            F.explode(F.create_map(*[x for rule in rules for x in (F.lit(rule), F.col(rule))])).alias("rule", "checked")))
-        for rule, cols in rules.items():
-            wrong = rows.filter(filled[rule])
-            wrong = (wrong.filter(F.col(cols[1]) < F.col(cols[0])) if rule == "order"
-                     else wrong.join(known[rule][1].select(*cols), cols, "left_anti"))
-            broken.append(wrong.select(F.lit(name).alias("table_name"), F.lit(rule).alias("rule"),
-                                       F.to_json(F.struct(*rows.columns)).alias("row")))
+            F.explode(F.create_map(*[x for rule in filled for x in (F.lit(rule), F.col(rule))])).alias("rule", "checked")))
+        # One pass marks what each row names in vain; the row itself is kept as it was.
+        marked = rows.withColumn("_row", F.struct(*rows.columns))
+        for rule in rules:
+            marked = marked.join(known[rule].withColumn(f"_{rule}", F.lit(True)), columns[rule], "left")
+        wrong = {rule: F.col(f"_{rule}").isNull() for rule in rules}
+        if name in SPANS:
+            start, end = SPANS[name]
+            wrong["order"] = F.col(end) < F.col(start)
+        found = F.array_compact(F.array(*[F.when(filled[rule] & wrong[rule], F.lit(rule)) for rule in wrong]))
+        broken.append(marked.select(F.lit(name).alias("table_name"), F.explode(found).alias("rule"),
+                                    F.to_json("_row").alias("row")))
     written = JobOutput(spark, "record_consistency", out_dir).write(reduce(DataFrame.unionByName, broken), "broken")
     counts = written.groupBy("table_name", "rule").agg(F.count("*").alias("broken"))
     return reduce(DataFrame.unionByName, checked).join(counts, ["table_name", "rule"], "left").select(
